@@ -36,7 +36,7 @@ def country_from_key(key: Column | str) -> Column:
 
 def date_from_key(key: Column | str) -> Column:
     """Chart date of a key: its parent folder, parsed as ``yyyy-MM-dd``."""
-    return F.try_to_date(F.element_at(F.split(_c(key), "/"), -2), "yyyy-MM-dd")
+    return F.try_to_date(F.try_element_at(F.split(_c(key), "/"), F.lit(-2)), "yyyy-MM-dd")
 
 
 def market_is_valid(market: Column | str) -> Column:
