@@ -12,22 +12,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 
-def _order(order_by: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """The first row per key in ``order_by`` order.
+def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The first row per key in ``order_by`` order (ascending, nulls first).
 
-    One shuffle on the key; every key holds few rows, so no task sorts a
-    large group even when one value of a single key column is hot.
+    Rows that tie on ``order_by`` are told apart by their other columns, so
+    the pick never depends on how the input happens to be partitioned. It is
+    an aggregation, not a window: each map task keeps only its first row per
+    key before the shuffle, so a key holding a large share of all rows never
+    lands whole in one task.
     """
-    w = Window.partitionBy(*keys).orderBy(*_order(order_by))
-    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+    keys, order = list(keys), list(order_by)
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    rest = [c for c in df.columns if c not in keys]
+    tiebreak = [c for c in rest if c not in order and _orderable(fields[c])]
+    ordering = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order + tiebreak)])
+    value = F.struct(*[F.col(c) for c in rest])
+    picked = df.groupBy(*keys).agg(F.min_by(value, ordering).alias("_first"))
+    return picked.select(*[F.col(c) if c in keys else F.col("_first")[c].alias(c) for c in df.columns])
 
 
 def absent_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +57,7 @@ def insert_if_absent(
     incoming: DataFrame,
     stored: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
 ) -> DataFrame:
     """Rows to append: the first incoming row per key not already stored.
 

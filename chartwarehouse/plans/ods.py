@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwarehouse.operators.flatten import flatten_loadable, parse_documents, unloadable_documents
@@ -30,7 +30,7 @@ def stored_for_dates(wh: Warehouse, name: str, column: str, dates: Sequence[date
 def load_ods(
     wh: Warehouse,
     rows: DataFrame,
-    order_by: Sequence[str | Column] = STAGED_ORDER,
+    order_by: Sequence[str] = STAGED_ORDER,
     dates: Sequence[date] | None = None,
 ) -> None:
     """Insert flat chart rows into the operational table, first row per key winning."""
@@ -47,7 +47,7 @@ def quarantine_documents(wh: Warehouse, parsed: DataFrame) -> None:
 def load_documents(
     wh: Warehouse,
     documents: DataFrame,
-    order_by: Sequence[str | Column] = ("object_key", "pos"),
+    order_by: Sequence[str] = ("object_key", "pos"),
     keep: tuple[str, ...] = (),
     dates: Sequence[date] | None = None,
 ) -> None:
