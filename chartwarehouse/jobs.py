@@ -492,3 +492,119 @@ WITH p AS (SELECT song_name, duration_sec, count(DISTINCT artist_name) AS n_arti
 SELECT song_name, count(*) AS n_durations, max(n_artists) AS max_artists
 FROM p GROUP BY song_name HAVING count(*) > 1 OR max(n_artists) > 1
 """
+
+
+# DuckDB statements over the raw documents. A JSON integer (DuckDB types
+# non-negative ones UBIGINT) or clean integer text converts; anything else is
+# null. Bodies that are not valid JSON are guarded before any path is read.
+
+
+def _duckdb_int(element: str, path: str, sql_type: str) -> str:
+    value = f"json_extract({element}, '{path}')"
+    text = f"json_extract_string({element}, '{path}')"
+    return (
+        f"(CASE json_type({value}) WHEN 'BIGINT' THEN TRY_CAST({value} AS {sql_type}) "
+        f"WHEN 'UBIGINT' THEN TRY_CAST({value} AS {sql_type}) "
+        f"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') "
+        f"THEN TRY_CAST(trim({text}, ' ') AS {sql_type}) END END)"
+    )
+
+
+def _duckdb_with_track_type(docs: str) -> str:
+    """``docs`` plus ``track_type``, the JSON type of ``tracks.track`` (null if not JSON)."""
+    return f"SELECT *, CASE WHEN json_valid(body) THEN json_type(body, '$.tracks.track') END AS track_type FROM ({docs})"
+
+
+def _duckdb_track_elements(docs: str) -> str:
+    """One row per track element of ``docs(object_key, body, ...)``, with typed fields and ``ok``."""
+    return f"""
+SELECT * EXCLUDE (e), e,
+       song_name IS NOT NULL AND artist_name IS NOT NULL AND duration_sec IS NOT NULL
+       AND listeners_count IS NOT NULL AND song_rank IS NOT NULL AS ok
+FROM (
+  SELECT * EXCLUDE (e, pos, track_type), CAST(pos AS INTEGER) AS pos, e,
+         json_extract_string(e, '$.name') AS name,
+         CASE WHEN json_type(json_extract(e, '$.name')) = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS song_name,
+         CASE WHEN json_type(json_extract(e, '$.artist.name')) = 'VARCHAR'
+              THEN json_extract_string(e, '$.artist.name') END AS artist_name,
+         {_duckdb_int('e', '$.duration', 'INTEGER')} AS duration_sec,
+         {_duckdb_int('e', '$.listeners', 'BIGINT')} AS listeners_count,
+         {_duckdb_int('e', '$."@attr".rank', 'INTEGER')} AS song_rank
+  FROM (SELECT * EXCLUDE (arr), unnest(arr) AS e, generate_subscripts(arr, 1) - 1 AS pos
+        FROM (SELECT * EXCLUDE (body), CAST(json_extract(body, '$.tracks.track') AS JSON[]) AS arr
+              FROM ({_duckdb_with_track_type(docs)}) WHERE track_type = 'ARRAY')))
+"""
+
+
+def _duckdb_checked_documents(docs: str, key: str = "object_key") -> str:
+    """``docs`` with ``loadable`` and ``n_tracks``; ``key`` lists the columns naming a document."""
+    return f"""
+SELECT d.* EXCLUDE (track_type, body),
+       coalesce(d.track_type = 'ARRAY' AND coalesce(bad.n_bad, 0) = 0, false) AS loadable,
+       CASE WHEN d.track_type = 'ARRAY' THEN CAST(json_array_length(d.body, '$.tracks.track') AS INTEGER) END AS n_tracks
+FROM ({_duckdb_with_track_type(docs)}) d
+LEFT JOIN (SELECT {key}, count(*) FILTER (WHERE NOT ok) AS n_bad FROM ({_duckdb_track_elements(docs)}) GROUP BY {key}) bad
+USING ({key})
+"""
+
+
+def _duckdb_first_rows(elements: str, order: str) -> str:
+    """Operational rows of loadable elements: first per (song_rank, source_date, country) by ``order``."""
+    return f"""
+SELECT song_name, artist_name, duration_sec, listeners_count, song_rank, source_date, country
+FROM (SELECT *, row_number() OVER (PARTITION BY song_rank, source_date, country ORDER BY {order}) AS rn
+      FROM (SELECT *,
+                   CAST(try_strptime(string_split(object_key, '/')[-2], '%Y-%m-%d') AS DATE) AS source_date,
+                   split_part(regexp_extract(object_key, '[^/]*$'), '_', 1) AS country
+            FROM ({elements})) WHERE source_date IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+_DISTINCT_VERSIONS = "SELECT DISTINCT object_key, landed_at, body FROM chart_payloads"
+STORED_DOCUMENTS_SQL = LATEST_DOCUMENT_VERSIONS_SQL
+
+
+def _loadable_elements(docs: str, key: str = "object_key") -> str:
+    """Track elements of the loadable documents of ``docs``."""
+    checked = _duckdb_checked_documents(docs, key)
+    return f"""
+SELECT e.* FROM ({_duckdb_track_elements(docs)}) e
+JOIN (SELECT {key} FROM ({checked}) WHERE loadable) USING ({key})
+"""
+
+
+VALIDATE_RAW_DOCUMENTS_SQL = (
+    "SELECT object_key, landed_at, loadable, n_tracks FROM ("
+    + _duckdb_checked_documents(_DISTINCT_VERSIONS, "object_key, landed_at")
+    + ")"
+)
+
+EXPLODE_TRACKS_SQL = f"SELECT object_key, pos, name FROM ({_duckdb_track_elements(STORED_DOCUMENTS_SQL)})"
+
+STRICT_INT_CAST_SQL = f"""
+SELECT object_key, pos, duration_sec, listeners_count, song_rank,
+       duration_sec IS NOT NULL AND listeners_count IS NOT NULL AND song_rank IS NOT NULL AS ok
+FROM ({_duckdb_track_elements(STORED_DOCUMENTS_SQL)})
+"""
+
+PROJECT_TRACK_FIELDS_SQL = f"""
+SELECT object_key, pos, song_name, artist_name, duration_sec, listeners_count, song_rank
+FROM ({_loadable_elements(STORED_DOCUMENTS_SQL)})
+"""
+
+MISSING_CHARTS_SQL = f"""
+WITH wanted AS (
+  SELECT DISTINCT market, run_date,
+         'top_100/raw/' || strftime(run_date, '%Y-%m-%d') || '/' || market || '_'
+         || strftime(run_date, '%Y-%m-%d') || '.json' AS object_key
+  FROM chart_requests WHERE market IS NOT NULL),
+checked AS ({_duckdb_checked_documents(STORED_DOCUMENTS_SQL)})
+SELECT w.market, w.run_date, CASE WHEN c.object_key IS NULL THEN 'absent' ELSE 'unloadable' END AS reason
+FROM wanted w LEFT JOIN checked c USING (object_key)
+WHERE c.object_key IS NULL OR NOT c.loadable
+"""
+
+RELOAD_REPLACED_DOCUMENTS_SQL = _duckdb_first_rows(
+    _loadable_elements(_DISTINCT_VERSIONS, "object_key, landed_at"), "landed_at, object_key, pos"
+)
