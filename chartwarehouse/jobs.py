@@ -608,3 +608,16 @@ WHERE c.object_key IS NULL OR NOT c.loadable
 RELOAD_REPLACED_DOCUMENTS_SQL = _duckdb_first_rows(
     _loadable_elements(_DISTINCT_VERSIONS, "object_key, landed_at"), "landed_at, object_key, pos"
 )
+
+RAW_JSON_SINK_SQL = """
+SELECT object_key, body
+FROM (SELECT 'top_100/raw/' || d || '/' || split_part(regexp_extract(object_key, '[^/]*$'), '_', 1) || '_' || d || '.json'
+             AS object_key, body,
+             row_number() OVER (PARTITION BY 'top_100/raw/' || d || '/'
+                                 || split_part(regexp_extract(object_key, '[^/]*$'), '_', 1) || '_' || d || '.json'
+                                ORDER BY landed_at DESC) AS rn
+      FROM (SELECT *, strftime(CAST(try_strptime(string_split(object_key, '/')[-2], '%Y-%m-%d') AS DATE), '%Y-%m-%d') AS d
+            FROM chart_payloads)
+      WHERE d IS NOT NULL)
+WHERE rn = 1
+"""
