@@ -109,24 +109,45 @@ def merge_if_absent_statement(target: str, staging: str, columns: Sequence[str],
     )
 
 
+def register_jdbc_catalog(spark: SparkSession, catalog: str, url: str, driver: str | None = None) -> None:
+    """Make the relational database at ``url`` addressable as ``<catalog>.<schema>.<table>``.
+
+    Uses Spark's JDBC table catalog, so tables of the database can be
+    created, scanned, appended to and dropped with plain Spark SQL. Credentials
+    belong in the URL's properties or the cluster's secret store, never in code.
+    """
+    prefix = f"spark.sql.catalog.{catalog}"
+    spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    spark.conf.set(f"{prefix}.url", url)
+    if driver:
+        spark.conf.set(f"{prefix}.driver", driver)
+
+
 def merge_if_absent(
     spark: SparkSession,
     incoming: DataFrame,
     target: str,
     keys: Sequence[str],
     staging: str,
-    staging_location: str,
+    staging_location: str | None = None,
 ) -> None:
-    """Merge new rows into catalog table ``target`` through a staging table.
+    """Merge new rows into the named table ``target`` through a staging table.
 
     Incoming rows are written to ``staging``, one ``INSERT ... WHERE NOT EXISTS``
     adds those whose key is absent, and the staging table is dropped. Stored
     rows are never touched, so running it twice gives the same table.
+
+    ``target`` may live in the session catalog (give ``staging_location``, the
+    folder of the staging table's files) or in a JDBC catalog from
+    :func:`register_jdbc_catalog` (leave it out: the staging table is created
+    in the database next to the target). Keys compare byte-exact.
     """
     columns = spark.table(target).columns
-    incoming.select(*columns).write.mode("overwrite").format("parquet").option(
-        "path", staging_location
-    ).saveAsTable(staging)
+    rows = incoming.select(*columns)
+    if staging_location is None:
+        rows.writeTo(staging).create()
+    else:
+        rows.write.mode("overwrite").format("parquet").option("path", staging_location).saveAsTable(staging)
     try:
         spark.sql(merge_if_absent_statement(target, staging, columns, keys))
     finally:
