@@ -10,7 +10,6 @@ import json
 import uuid
 from datetime import date
 
-
 from chartwarehouse.operators import flatten
 from chartwarehouse.session import new_run_dir
 from chartwarehouse.sources import raw_store, tables
