@@ -334,6 +334,10 @@ def shared_song_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles shared by several artists in one member, or carrying several durations."""
     return reports.shared_song_members(table(spark, tables_dir, "chart_rows"))
 
+def chart_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and market of the stored facts, charted songs and those new since the day before."""
+    return reports.chart_churn(table(spark, tables_dir, "chart_facts"), table(spark, tables_dir, "market_dim"))
+
 # DuckDB statements of what the jobs above return, over the tables registered
 # as views under their names. Ids of new members use the same MD5 rule.
 
@@ -621,3 +625,14 @@ FROM (SELECT 'top_100/raw/' || d || '/' || split_part(regexp_extract(object_key,
       WHERE d IS NOT NULL)
 WHERE rn = 1
 """
+
+CHART_CHURN_SQL = """
+WITH songs AS (SELECT DISTINCT date, country_id, song_id FROM chart_facts),
+prev AS (SELECT CAST(date + INTERVAL 1 DAY AS DATE) AS date, country_id, song_id FROM songs)
+SELECT s.date, c.country_name, count(*) AS n_songs,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM prev p WHERE p.date = s.date
+                        AND p.country_id = s.country_id AND p.song_id = s.song_id)) AS n_new_songs,
+       EXISTS (SELECT 1 FROM prev p WHERE p.date = s.date AND p.country_id = s.country_id) AS had_previous
+FROM songs s JOIN market_dim c USING (country_id)
+GROUP BY s.date, s.country_id, c.country_name
+"""

@@ -147,3 +147,32 @@ def distinct_members(rows: DataFrame) -> DataFrame:
         "source_date", F.lit("song").alias("kind"), F.col("song_name").alias("name"), "duration_sec"
     )
     return countries.unionByName(artists).unionByName(songs).where(F.col("name").isNotNull()).distinct()
+
+
+def chart_churn(fact: DataFrame, country: DataFrame) -> DataFrame:
+    """Per date and market, the charted songs and how many were not charted the day before.
+
+    A song is charted on a day when a fact row of that market and day holds
+    its id. The previous day's songs are the same table shifted by one day,
+    so "new" is a left anti join on (market, date, song), not a window over
+    a market's whole history. ``had_previous`` tells whether the market had a
+    chart the day before at all; without one, every song counts as new.
+    """
+    songs = fact.select("date", "country_id", "song_id").distinct()
+    previous = songs.select(F.date_add("date", 1).alias("date"), "country_id", "song_id")
+    new = songs.join(previous, ["date", "country_id", "song_id"], "left_anti")
+    counts = songs.groupBy("date", "country_id").agg(F.count(F.lit(1)).alias("n_songs"))
+    new_counts = new.groupBy("date", "country_id").agg(F.count(F.lit(1)).alias("n_new_songs"))
+    prior_days = previous.select("date", "country_id").distinct().withColumn("had_previous", F.lit(True))
+    out = (
+        counts.join(new_counts, ["date", "country_id"], "left")
+        .join(prior_days, ["date", "country_id"], "left")
+        .join(country.select("country_id", "country_name"), "country_id")
+    )
+    return out.select(
+        "date",
+        "country_name",
+        "n_songs",
+        F.coalesce("n_new_songs", F.lit(0)).cast("long").alias("n_new_songs"),
+        F.coalesce("had_previous", F.lit(False)).alias("had_previous"),
+    )

@@ -43,6 +43,7 @@ CASES = {
     "new_members_by_day": (jobs.new_members_by_day_job, jobs.NEW_MEMBERS_BY_DAY_SQL),
     "missing_charts": (jobs.missing_charts_job, jobs.MISSING_CHARTS_SQL),
     "shared_song_members": (jobs.shared_song_members_job, jobs.SHARED_SONG_MEMBERS_SQL),
+    "chart_churn": (jobs.chart_churn_job, jobs.CHART_CHURN_SQL),
 }
 
 

@@ -144,3 +144,26 @@ def test_lookup_on_two_columns_needs_both_to_match(spark):
 def test_brute_force_helper_orders_nulls_first():
     batch = [("a", 1, None, 0, "n"), ("a", 1, 0, 0, "z")]
     assert _brute_first(batch, (0, 1), (2, 3)) == [("a", 1, None, 0, "n")]
+
+
+def test_chart_churn_counts_songs_new_since_the_day_before(spark):
+    from chartwarehouse.operators.reports import chart_churn
+
+    d = dt.date
+    fact = spark.createDataFrame(
+        [
+            (d(2025, 1, 1), 1, 10), (d(2025, 1, 1), 1, 11),
+            (d(2025, 1, 2), 1, 11), (d(2025, 1, 2), 1, 12), (d(2025, 1, 2), 1, 12),  # song 12 twice in one day
+            (d(2025, 1, 4), 1, 12),  # the day before has no chart
+            (d(2025, 1, 2), 2, 10),
+            (d(2025, 1, 2), 3, 10),  # market 3 is no member
+        ],
+        "date DATE, country_id BIGINT, song_id BIGINT",
+    )
+    country = spark.createDataFrame([(1, "Ann Land"), (2, "Bee")], "country_id BIGINT, country_name STRING")
+    assert rows(chart_churn(fact, country)) == sorted([
+        (d(2025, 1, 1), "Ann Land", 2, 2, False),
+        (d(2025, 1, 2), "Ann Land", 2, 1, True),
+        (d(2025, 1, 4), "Ann Land", 1, 1, False),
+        (d(2025, 1, 2), "Bee", 1, 1, False),
+    ], key=repr)
