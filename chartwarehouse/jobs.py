@@ -338,6 +338,12 @@ def chart_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and market of the stored facts, charted songs and those new since the day before."""
     return reports.chart_churn(table(spark, tables_dir, "chart_facts"), table(spark, tables_dir, "market_dim"))
 
+def artist_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist members, stored and new from the staged rows, that are spelling variants of each other."""
+    rows = table(spark, tables_dir, "chart_rows")
+    members = dims.assign_ids(dims.artist_members(rows), table(spark, tables_dir, "artist_dim"), DIM_ARTIST)
+    return reports.artist_name_variants(members, rows)
+
 # DuckDB statements of what the jobs above return, over the tables registered
 # as views under their names. Ids of new members use the same MD5 rule.
 
@@ -636,3 +642,12 @@ SELECT s.date, c.country_name, count(*) AS n_songs,
 FROM songs s JOIN market_dim c USING (country_id)
 GROUP BY s.date, s.country_id, c.country_name
 """
+
+ARTIST_NAME_VARIANTS_SQL = f"""
+WITH f AS (SELECT artist_name, artist_id, lower(trim(nfc_normalize(artist_name))) AS folded_name
+           FROM ({SURROGATE_KEYS_SQL})),
+g AS (SELECT folded_name, count(*) AS n_variants FROM f GROUP BY folded_name HAVING count(*) > 1),
+e AS (SELECT artist_name, count(*) AS chart_entries FROM chart_rows WHERE artist_name IS NOT NULL GROUP BY artist_name)
+SELECT f.folded_name, f.artist_name, f.artist_id, g.n_variants, coalesce(e.chart_entries, 0) AS chart_entries
+FROM f JOIN g USING (folded_name) LEFT JOIN e USING (artist_name)
+"""

@@ -176,3 +176,34 @@ def chart_churn(fact: DataFrame, country: DataFrame) -> DataFrame:
         F.coalesce("n_new_songs", F.lit(0)).cast("long").alias("n_new_songs"),
         F.coalesce("had_previous", F.lit(False)).alias("had_previous"),
     )
+
+
+def artist_name_variants(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """Artist members whose names differ only in case, surrounding spaces or Unicode form.
+
+    ``members`` is ``(artist_id, artist_name)``; ``rows`` are staged chart
+    rows. Returns one row per member that shares its folded name with
+    another: the folded name, the member, how many members share the folded
+    name, and the member's chart entries. The folding runs once per distinct
+    member, and the per-name entry counts combine on the map side, so a hot
+    artist never lands whole in one task.
+    """
+    from chartwarehouse.functions.names import folded_name
+
+    folded = members.select("artist_id", "artist_name", folded_name("artist_name").alias("folded_name"))
+    shared = (
+        folded.groupBy("folded_name").agg(F.count(F.lit(1)).alias("n_variants")).where(F.col("n_variants") > 1)
+    )
+    entries = (
+        rows.where(F.col("artist_name").isNotNull())
+        .groupBy("artist_name")
+        .agg(F.count(F.lit(1)).alias("chart_entries"))
+    )
+    out = folded.join(shared, "folded_name").join(entries, "artist_name", "left")
+    return out.select(
+        "folded_name",
+        "artist_name",
+        "artist_id",
+        "n_variants",
+        F.coalesce("chart_entries", F.lit(0)).cast("long").alias("chart_entries"),
+    )

@@ -120,3 +120,12 @@ def test_surrogate_id_is_stable_and_matches_md5_prefix(spark):
     assert got["one"] == int(hashlib.md5(b"Artist A").hexdigest()[:15], 16)
     assert got["two"] == int(hashlib.md5(b"Song|200").hexdigest()[:15], 16)
     assert 0 <= got["one"] < 2**60
+
+
+def test_folded_name_joins_case_space_and_unicode_variants(spark):
+    from chartwarehouse.functions.names import folded_name
+
+    names = ["Café Ann", "Café Ann", "  CAFÉ ANN ", "cafe ann", None]
+    df = spark.createDataFrame([(n,) for n in names], "n STRING")
+    got = [r[0] for r in df.select(folded_name("n")).collect()]
+    assert got == ["café ann", "café ann", "café ann", "cafe ann", None]

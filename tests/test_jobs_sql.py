@@ -44,6 +44,7 @@ CASES = {
     "missing_charts": (jobs.missing_charts_job, jobs.MISSING_CHARTS_SQL),
     "shared_song_members": (jobs.shared_song_members_job, jobs.SHARED_SONG_MEMBERS_SQL),
     "chart_churn": (jobs.chart_churn_job, jobs.CHART_CHURN_SQL),
+    "artist_name_variants": (jobs.artist_name_variants_job, jobs.ARTIST_NAME_VARIANTS_SQL),
 }
 
 
