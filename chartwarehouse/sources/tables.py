@@ -52,10 +52,20 @@ class Warehouse:
             raise
         return df.select(*spec.columns)
 
+    def _rows_for_write(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows in the table's column order, rebalanced on its partition columns.
+
+        Without it, every task of the upstream shuffle would write one file per
+        date it holds. The rebalance lets adaptive execution gather a small
+        date into one file and split a very large date over several tasks.
+        """
+        rows = df.select(*spec.columns)
+        return rows.hint("rebalance", *spec.partition_by) if spec.partition_by else rows
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows, by column name, partitioned as the table declares."""
         spec = self.spec(name)
-        writer = df.select(*spec.columns).write.mode("append")
+        writer = self._rows_for_write(df, spec).write.mode("append")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
@@ -67,7 +77,7 @@ class Warehouse:
         """
         spec = self.spec(name)
         (
-            df.select(*spec.columns)
+            self._rows_for_write(df, spec)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*spec.partition_by)
@@ -77,7 +87,7 @@ class Warehouse:
     def seed(self, df: DataFrame, name: str) -> None:
         """Store ``df`` as the table's whole content (used to set up stored state)."""
         spec = self.spec(name)
-        writer = df.select(*spec.columns).write.mode("overwrite")
+        writer = self._rows_for_write(df, spec).write.mode("overwrite")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
