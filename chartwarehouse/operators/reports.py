@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwarehouse.functions import raw_object_key
@@ -69,14 +69,10 @@ def orphan_fact_rows(fact: DataFrame, song: DataFrame, artist: DataFrame, countr
     return flags.where(F.col("missing_song") | F.col("missing_artist") | F.col("missing_country"))
 
 
-def _first_seen(ods: DataFrame, stored: DataFrame, key: list[str], kind: str) -> DataFrame:
-    cond = F.col(key[0]).isNotNull()
-    for k in key[1:]:
-        cond = cond & F.col(k).isNotNull()
-    members = ods.where(cond)
-    first = members.groupBy(*key).agg(F.min("source_date").alias("source_date"))
-    fresh = first.join(stored.select(*key), key, "left_anti")
-    return fresh.groupBy("source_date").agg(F.count(F.lit(1)).alias(kind))
+def _member_rows(df: DataFrame, kind: str, name: str, duration: str | None = None) -> DataFrame:
+    """A stored dimension as ``(kind, name, duration_sec)`` members."""
+    dur = F.col(duration) if duration else F.lit(None).cast("int")
+    return df.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), dur.alias("duration_sec"))
 
 
 def new_members_by_day(ods: DataFrame, artist: DataFrame, song: DataFrame, country: DataFrame) -> DataFrame:
@@ -84,16 +80,41 @@ def new_members_by_day(ods: DataFrame, artist: DataFrame, song: DataFrame, count
 
     A member is added on the first date it occurs, unless already stored; so
     the count per date is a grouping of first-seen dates, not a loop over days.
+    The three kinds of member share one ``(kind, name, duration_sec)`` form,
+    so one aggregation, one anti join against the stored members and one
+    count per date serve all three.
     """
-    artists = _first_seen(ods, artist, ["artist_name"], "new_artists")
-    songs = _first_seen(ods, song, ["song_name", "duration_sec"], "new_songs")
-    markets = _first_seen(
-        ods.withColumnRenamed("country", "country_name"), country, ["country_name"], "new_markets"
-    )
+    def member(kind: str, name: str, duration: str | None = None) -> Column:
+        dur = F.col(duration) if duration else F.lit(None).cast("int")
+        return F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"), dur.alias("duration_sec"))
+
+    kinds = F.explode(
+        F.array(member("artist", "artist_name"), member("song", "song_name", "duration_sec"), member("country", "country"))
+    )
+    members = ods.select("source_date", kinds.alias("m")).select("source_date", "m.*")
+    members = members.where(
+        F.col("name").isNotNull() & ((F.col("kind") != "song") | F.col("duration_sec").isNotNull())
+    )
+    first = members.groupBy("kind", "name", "duration_sec").agg(F.min("source_date").alias("source_date"))
+    stored = (
+        _member_rows(artist, "artist", "artist_name")
+        .unionByName(_member_rows(song, "song", "song_name", "duration_sec"))
+        .unionByName(_member_rows(country, "country", "country_name"))
+    )
+    cond = [
+        first["kind"] == stored["kind"],
+        first["name"] == stored["name"],
+        first["duration_sec"].eqNullSafe(stored["duration_sec"]),
+    ]
+    fresh = first.join(stored, cond, "left_anti")
+
+    def count_of(kind: str) -> Column:
+        return F.count(F.when(F.col("kind") == kind, F.lit(1))).alias(f"new_{kind}s")
+
+    counts = fresh.groupBy("source_date").agg(count_of("artist"), count_of("song"), count_of("country"))
+    counts = counts.withColumnRenamed("new_countrys", "new_markets")
     days = ods.select("source_date").distinct()
-    out = days.join(artists, "source_date", "left").join(songs, "source_date", "left").join(
-        markets, "source_date", "left"
-    )
+    out = days.join(counts, "source_date", "left")
     return out.select(
         "source_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new_artists", "new_songs", "new_markets")],
