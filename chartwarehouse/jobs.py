@@ -338,6 +338,15 @@ def chart_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and market of the stored facts, charted songs and those new since the day before."""
     return reports.chart_churn(table(spark, tables_dir, "chart_facts"), table(spark, tables_dir, "market_dim"))
 
+def rank_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, market and song of the stored facts, the best rank and its change since the day before."""
+    return reports.rank_movement(
+        table(spark, tables_dir, "chart_facts"),
+        table(spark, tables_dir, "song_dim"),
+        table(spark, tables_dir, "market_dim"),
+    )
+
+
 def artist_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist members, stored and new from the staged rows, that are spelling variants of each other."""
     rows = table(spark, tables_dir, "chart_rows")
@@ -651,3 +660,15 @@ e AS (SELECT artist_name, count(*) AS chart_entries FROM chart_rows WHERE artist
 SELECT f.folded_name, f.artist_name, f.artist_id, g.n_variants, coalesce(e.chart_entries, 0) AS chart_entries
 FROM f JOIN g USING (folded_name) LEFT JOIN e USING (artist_name)
 """
+
+RANK_MOVEMENT_SQL = """
+WITH best AS (SELECT date, country_id, song_id, min(song_rank) AS best_rank
+              FROM chart_facts GROUP BY date, country_id, song_id)
+SELECT b.date, b.country_id, c.country_name, b.song_id, s.song_name, b.best_rank,
+       p.best_rank AS previous_rank, p.best_rank - b.best_rank AS rank_change
+FROM best b
+LEFT JOIN best p ON p.country_id = b.country_id AND p.song_id = b.song_id
+                AND CAST(p.date + INTERVAL 1 DAY AS DATE) = b.date
+LEFT JOIN market_dim c ON c.country_id = b.country_id
+LEFT JOIN song_dim s ON s.song_id = b.song_id
+"""

@@ -228,3 +228,38 @@ def artist_name_variants(members: DataFrame, rows: DataFrame) -> DataFrame:
         "n_variants",
         F.coalesce("chart_entries", F.lit(0)).cast("long").alias("chart_entries"),
     )
+
+
+def rank_movement(fact: DataFrame, song: DataFrame, country: DataFrame) -> DataFrame:
+    """Per date, market and song of the stored facts, its best rank and the change since the day before.
+
+    A song may hold several ranks of one chart, so each (date, market, song)
+    first collapses to its best (lowest) rank; that aggregation combines on
+    the map side, and its key includes the song and the date, so a market
+    with a large share of the rows still spreads over many tasks. The
+    previous day is the same table shifted by one day and joined on the full
+    key, which is unique on both sides, so the join emits one row per
+    charted song and never pairs up rows within a group. ``previous_rank`` is
+    null when the song was not on that market's chart the day before;
+    ``rank_change`` is previous minus current, so a climb is positive.
+    Members missing from the dimensions keep their rows with null names.
+    """
+    best = fact.groupBy("date", "country_id", "song_id").agg(F.min("song_rank").alias("best_rank"))
+    previous = best.select(
+        F.date_add("date", 1).alias("date"), "country_id", "song_id", F.col("best_rank").alias("previous_rank")
+    )
+    out = (
+        best.join(previous, ["date", "country_id", "song_id"], "left")
+        .join(country.select("country_id", "country_name"), "country_id", "left")
+        .join(song.select("song_id", "song_name"), "song_id", "left")
+    )
+    return out.select(
+        "date",
+        "country_id",
+        "country_name",
+        "song_id",
+        "song_name",
+        "best_rank",
+        "previous_rank",
+        (F.col("previous_rank") - F.col("best_rank")).alias("rank_change"),
+    )

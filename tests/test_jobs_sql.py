@@ -45,6 +45,7 @@ CASES = {
     "shared_song_members": (jobs.shared_song_members_job, jobs.SHARED_SONG_MEMBERS_SQL),
     "chart_churn": (jobs.chart_churn_job, jobs.CHART_CHURN_SQL),
     "artist_name_variants": (jobs.artist_name_variants_job, jobs.ARTIST_NAME_VARIANTS_SQL),
+    "rank_movement": (jobs.rank_movement_job, jobs.RANK_MOVEMENT_SQL),
 }
 
 

@@ -167,3 +167,34 @@ def test_chart_churn_counts_songs_new_since_the_day_before(spark):
         (d(2025, 1, 4), "Ann Land", 1, 1, False),
         (d(2025, 1, 2), "Bee", 1, 1, False),
     ], key=repr)
+
+
+def test_rank_movement_compares_best_ranks_with_the_day_before(spark):
+    from chartwarehouse.operators.reports import rank_movement
+
+    d = dt.date
+    fact = spark.createDataFrame(
+        [
+            (d(2025, 1, 1), 1, 10, 5), (d(2025, 1, 1), 1, 11, 2),
+            (d(2025, 1, 2), 1, 10, 3), (d(2025, 1, 2), 1, 10, 7),  # song 10 twice in one chart: best rank 3
+            (d(2025, 1, 2), 1, 11, 4), (d(2025, 1, 2), 1, 12, 1),
+            (d(2025, 1, 4), 1, 12, 2),  # the day before has no chart
+            (d(2025, 1, 2), 2, 10, 9),  # same song, other market, no chart the day before there
+            (d(2025, 1, 2), 3, 13, 1),  # market 3 and song 13 are no members
+        ],
+        "date DATE, country_id BIGINT, song_id BIGINT, song_rank INT",
+    )
+    song = spark.createDataFrame(
+        [(10, "Ten", 100), (11, "Eleven", 110), (12, "Twelve", 120)], "song_id BIGINT, song_name STRING, duration_sec INT"
+    )
+    country = spark.createDataFrame([(1, "Ann Land"), (2, "Bee")], "country_id BIGINT, country_name STRING")
+    assert rows(rank_movement(fact, song, country)) == sorted([
+        (d(2025, 1, 1), 1, "Ann Land", 10, "Ten", 5, None, None),
+        (d(2025, 1, 1), 1, "Ann Land", 11, "Eleven", 2, None, None),
+        (d(2025, 1, 2), 1, "Ann Land", 10, "Ten", 3, 5, 2),
+        (d(2025, 1, 2), 1, "Ann Land", 11, "Eleven", 4, 2, -2),
+        (d(2025, 1, 2), 1, "Ann Land", 12, "Twelve", 1, None, None),
+        (d(2025, 1, 4), 1, "Ann Land", 12, "Twelve", 2, None, None),
+        (d(2025, 1, 2), 2, "Bee", 10, "Ten", 9, None, None),
+        (d(2025, 1, 2), 3, None, 13, None, 1, None, None),
+    ], key=repr)
