@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from chartwarehouse.functions import raw_object_key
 from chartwarehouse.operators.flatten import parse_documents
@@ -235,23 +236,24 @@ def rank_movement(fact: DataFrame, song: DataFrame, country: DataFrame) -> DataF
 
     A song may hold several ranks of one chart, so each (date, market, song)
     first collapses to its best (lowest) rank; that aggregation combines on
-    the map side, and its key includes the song and the date, so a market
-    with a large share of the rows still spreads over many tasks. The
-    previous day is the same table shifted by one day and joined on the full
-    key, which is unique on both sides, so the join emits one row per
-    charted song and never pairs up rows within a group. ``previous_rank`` is
-    null when the song was not on that market's chart the day before;
-    ``rank_change`` is previous minus current, so a climb is positive.
-    Members missing from the dimensions keep their rows with null names.
+    the map side. The previous day's rank is then a ``lag`` over each
+    (market, song) ordered by date, taken only when the earlier row is
+    exactly one day older. One scan and one aggregation serve both days, and
+    a window partition holds at most one row per calendar day, so a market
+    or a song with a large share of the rows never lands whole in one task.
+    ``previous_rank`` is null when the song was not on that market's chart
+    the day before; ``rank_change`` is previous minus current, so a climb is
+    positive. Members missing from the dimensions keep their rows with null
+    names.
     """
     best = fact.groupBy("date", "country_id", "song_id").agg(F.min("song_rank").alias("best_rank"))
-    previous = best.select(
-        F.date_add("date", 1).alias("date"), "country_id", "song_id", F.col("best_rank").alias("previous_rank")
+    by_song = Window.partitionBy("country_id", "song_id").orderBy("date")
+    day_before = F.lag("date").over(by_song) == F.date_sub("date", 1)
+    moved = best.withColumn(
+        "previous_rank", F.when(day_before, F.lag("best_rank").over(by_song)).cast("int")
     )
-    out = (
-        best.join(previous, ["date", "country_id", "song_id"], "left")
-        .join(country.select("country_id", "country_name"), "country_id", "left")
-        .join(song.select("song_id", "song_name"), "song_id", "left")
+    out = moved.join(country.select("country_id", "country_name"), "country_id", "left").join(
+        song.select("song_id", "song_name"), "song_id", "left"
     )
     return out.select(
         "date",
