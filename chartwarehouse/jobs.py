@@ -347,6 +347,11 @@ def rank_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw objects with a version that landed after their chart date, and by how many days."""
+    return reports.late_documents(table(spark, tables_dir, "chart_payloads"))
+
+
 def artist_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist members, stored and new from the staged rows, that are spelling variants of each other."""
     rows = table(spark, tables_dir, "chart_rows")
@@ -672,3 +677,15 @@ LEFT JOIN best p ON p.country_id = b.country_id AND p.song_id = b.song_id
 LEFT JOIN market_dim c ON c.country_id = b.country_id
 LEFT JOIN song_dim s ON s.song_id = b.song_id
 """
+
+LATE_DOCUMENTS_SQL = """
+SELECT * FROM (
+  SELECT *, CAST(timezone('UTC', first_landed_at) AS DATE) - chart_date AS first_days_late,
+            CAST(timezone('UTC', last_landed_at) AS DATE) - chart_date AS last_days_late
+  FROM (SELECT object_key, split_part(regexp_extract(object_key, '[^/]*$'), '_', 1) AS country,
+               CAST(try_strptime(string_split(object_key, '/')[-2], '%Y-%m-%d') AS DATE) AS chart_date,
+               min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+               count(DISTINCT landed_at) AS n_versions
+        FROM chart_payloads GROUP BY object_key))
+WHERE last_days_late > 0
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chartwarehouse.functions import raw_object_key
+from chartwarehouse.functions import country_from_key, date_from_key, raw_object_key, run_date
 from chartwarehouse.operators.flatten import parse_documents
 from chartwarehouse.schemas import STAGED_ORDER
 
@@ -265,3 +265,35 @@ def rank_movement(fact: DataFrame, song: DataFrame, country: DataFrame) -> DataF
         "previous_rank",
         (F.col("previous_rank") - F.col("best_rank")).alias("rank_change"),
     )
+
+
+def late_documents(payloads: DataFrame) -> DataFrame:
+    """Raw objects with a version that landed after the day of the chart it holds.
+
+    A load that lists only its run date's folder on that date never sees such
+    a version. Per object key: its market and chart date (both from the key),
+    the first and last landing times, the number of distinct versions, and how
+    many whole UTC days after the chart date the first and the last version
+    landed. Keys are grouped with a map-side combine of min, max and a count,
+    so an object with many versions never ships its bodies, only timestamps.
+    Keys whose chart date cannot be read are left out: they name no chart.
+    """
+    per_key = payloads.groupBy("object_key").agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.count_distinct("landed_at").alias("n_versions"),
+    )
+    dated = per_key.select(
+        "object_key",
+        country_from_key("object_key").alias("country"),
+        date_from_key("object_key").alias("chart_date"),
+        "first_landed_at",
+        "last_landed_at",
+        "n_versions",
+    )
+    out = dated.select(
+        "*",
+        F.datediff(run_date("first_landed_at"), "chart_date").alias("first_days_late"),
+        F.datediff(run_date("last_landed_at"), "chart_date").alias("last_days_late"),
+    )
+    return out.where(F.col("last_days_late") > 0)

@@ -46,6 +46,7 @@ CASES = {
     "chart_churn": (jobs.chart_churn_job, jobs.CHART_CHURN_SQL),
     "artist_name_variants": (jobs.artist_name_variants_job, jobs.ARTIST_NAME_VARIANTS_SQL),
     "rank_movement": (jobs.rank_movement_job, jobs.RANK_MOVEMENT_SQL),
+    "late_documents": (jobs.late_documents_job, jobs.LATE_DOCUMENTS_SQL),
 }
 
 
