@@ -348,7 +348,7 @@ def rank_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw objects with a version that landed after their chart date, and by how many days."""
+    """Raw objects with a version that landed later than the day after their chart date."""
     return reports.late_documents(table(spark, tables_dir, "chart_payloads"))
 
 
@@ -687,5 +687,5 @@ SELECT * FROM (
                min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
                count(DISTINCT landed_at) AS n_versions
         FROM chart_payloads GROUP BY object_key))
-WHERE last_days_late > 0
+WHERE last_days_late > 1
 """

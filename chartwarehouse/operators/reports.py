@@ -267,16 +267,18 @@ def rank_movement(fact: DataFrame, song: DataFrame, country: DataFrame) -> DataF
     )
 
 
-def late_documents(payloads: DataFrame) -> DataFrame:
-    """Raw objects with a version that landed after the day of the chart it holds.
-
-    A load that lists only its run date's folder on that date never sees such
-    a version. Per object key: its market and chart date (both from the key),
-    the first and last landing times, the number of distinct versions, and how
-    many whole UTC days after the chart date the first and the last version
-    landed. Keys are grouped with a map-side combine of min, max and a count,
-    so an object with many versions never ships its bodies, only timestamps.
-    Keys whose chart date cannot be read are left out: they name no chart.
+def late_documents(payloads: DataFrame, allowed_days: int = 1) -> DataFrame:
+    """Raw objects with a version that landed more than ``allowed_days`` after its chart date.
+
+    Charts are fetched once their day is over, so a version normally lands
+    the day after its chart date (``allowed_days=1``); a later one was missed
+    by the regular load of that day's folder and needs a reload. Per object
+    key: its market and chart date (both from the key), the first and last
+    landing times, the number of distinct versions, and how many whole UTC
+    days after the chart date the first and the last version landed. Keys
+    are grouped with a map-side combine of min, max and a count, so an object
+    with many versions never ships its bodies, only timestamps. Keys whose
+    chart date cannot be read are left out: they name no chart.
     """
     per_key = payloads.groupBy("object_key").agg(
         F.min("landed_at").alias("first_landed_at"),
@@ -296,4 +298,4 @@ def late_documents(payloads: DataFrame) -> DataFrame:
         F.datediff(run_date("first_landed_at"), "chart_date").alias("first_days_late"),
         F.datediff(run_date("last_landed_at"), "chart_date").alias("last_days_late"),
     )
-    return out.where(F.col("last_days_late") > 0)
+    return out.where(F.col("last_days_late") > F.lit(allowed_days))

@@ -200,7 +200,7 @@ def test_rank_movement_compares_best_ranks_with_the_day_before(spark):
     ], key=repr)
 
 
-def test_late_documents_reports_versions_landed_after_their_chart_date(spark):
+def test_late_documents_reports_versions_landed_after_the_day_following_their_chart(spark):
     from chartwarehouse.operators.reports import late_documents
 
     t = dt.datetime
@@ -209,17 +209,19 @@ def test_late_documents_reports_versions_landed_after_their_chart_date(spark):
     replaced = "top_100/raw/2025-01-02/Ann_2025-01-02.json"
     payloads = spark.createDataFrame(
         [
-            (on_time, t(2025, 1, 1, 23, 59, 59), "{}"),  # last second of the chart day
+            (on_time, t(2025, 1, 2, 23, 59, 59), "{}"),  # last second of the day after the chart
             (late, t(2025, 1, 3, 0, 0, 0), "{}"),
             (late, t(2025, 1, 3, 0, 0, 0), "{}"),  # the same version listed twice
-            (replaced, t(2025, 1, 2, 9, 0, 0), "{}"),
+            (replaced, t(2025, 1, 3, 9, 0, 0), "{}"),
             (replaced, t(2025, 1, 5, 9, 0, 0), "{}"),
             ("top_100/raw/not-a-date/Cee_x.json", t(2025, 1, 9), "{}"),  # names no chart date
         ],
         "object_key STRING, landed_at TIMESTAMP, body STRING",
     )
     d = dt.date
-    assert rows(late_documents(payloads)) == sorted([
+    want = [
         (late, "Bee", d(2025, 1, 1), t(2025, 1, 3), t(2025, 1, 3), 1, 2, 2),
-        (replaced, "Ann", d(2025, 1, 2), t(2025, 1, 2, 9), t(2025, 1, 5, 9), 2, 0, 3),
-    ], key=repr)
+        (replaced, "Ann", d(2025, 1, 2), t(2025, 1, 3, 9), t(2025, 1, 5, 9), 2, 1, 3),
+    ]
+    assert rows(late_documents(payloads)) == sorted(want, key=repr)
+    assert rows(late_documents(payloads, allowed_days=2)) == [want[1]]
