@@ -235,18 +235,21 @@ def rank_movement(fact: DataFrame, song: DataFrame, country: DataFrame) -> DataF
     """Per date, market and song of the stored facts, its best rank and the change since the day before.
 
     A song may hold several ranks of one chart, so each (date, market, song)
-    first collapses to its best (lowest) rank; that aggregation combines on
-    the map side. The previous day's rank is then a ``lag`` over each
-    (market, song) ordered by date, taken only when the earlier row is
-    exactly one day older. One scan and one aggregation serve both days, and
-    a window partition holds at most one row per calendar day, so a market
-    or a song with a large share of the rows never lands whole in one task.
+    first collapses to its best (lowest) rank. The previous day's rank is
+    then a ``lag`` over each (market, song) ordered by date, taken only when
+    the earlier row is exactly one day older. The rows are shuffled once, by
+    (market, song): that placement serves both the aggregation and the
+    window, since (date, market, song) is nearly unique and a map-side
+    combine before a second shuffle would save little. A (market, song)
+    holds at most one chart's ranks per calendar day, so a market or a song
+    with a large share of the rows never lands whole in one task.
     ``previous_rank`` is null when the song was not on that market's chart
     the day before; ``rank_change`` is previous minus current, so a climb is
     positive. Members missing from the dimensions keep their rows with null
     names.
     """
-    best = fact.groupBy("date", "country_id", "song_id").agg(F.min("song_rank").alias("best_rank"))
+    by_song_rows = fact.select("date", "country_id", "song_id", "song_rank").repartition("country_id", "song_id")
+    best = by_song_rows.groupBy("date", "country_id", "song_id").agg(F.min("song_rank").alias("best_rank"))
     by_song = Window.partitionBy("country_id", "song_id").orderBy("date")
     day_before = F.lag("date").over(by_song) == F.date_sub("date", 1)
     moved = best.withColumn(
