@@ -175,29 +175,36 @@ def chart_churn(fact: DataFrame, country: DataFrame) -> DataFrame:
     """Per date and market, the charted songs and how many were not charted the day before.
 
     A song is charted on a day when a fact row of that market and day holds
-    its id. The previous day's songs are the same table shifted by one day,
-    so "new" is a left anti join on (market, date, song), not a window over
-    a market's whole history. ``had_previous`` tells whether the market had a
-    chart the day before at all; without one, every song counts as new.
+    its id. The rows are shuffled once, by (market, song); within that
+    placement each (date, market, song) is deduplicated and a ``lag`` over
+    the song's dates tells whether it was charted exactly one day earlier. A
+    (market, song) holds at most one chart's rows per calendar day, so a hot
+    market or song never lands whole in one task. The per-day counts then
+    combine on the map side. ``had_previous`` tells whether the market had a
+    chart the day before at all (a ``lag`` over the market's days, one row
+    per day); without one, every song counts as new.
     """
-    songs = fact.select("date", "country_id", "song_id").distinct()
-    previous = songs.select(F.date_add("date", 1).alias("date"), "country_id", "song_id")
-    new = songs.join(previous, ["date", "country_id", "song_id"], "left_anti")
-    counts = songs.groupBy("date", "country_id").agg(F.count(F.lit(1)).alias("n_songs"))
-    new_counts = new.groupBy("date", "country_id").agg(F.count(F.lit(1)).alias("n_new_songs"))
-    prior_days = previous.select("date", "country_id").distinct().withColumn("had_previous", F.lit(True))
-    out = (
-        counts.join(new_counts, ["date", "country_id"], "left")
-        .join(prior_days, ["date", "country_id"], "left")
-        .join(country.select("country_id", "country_name"), "country_id")
+    songs = (
+        fact.select("date", "country_id", "song_id")
+        .repartition("country_id", "song_id")
+        .distinct()
     )
-    return out.select(
-        "date",
-        "country_name",
-        "n_songs",
-        F.coalesce("n_new_songs", F.lit(0)).cast("long").alias("n_new_songs"),
-        F.coalesce("had_previous", F.lit(False)).alias("had_previous"),
+    by_song = Window.partitionBy("country_id", "song_id").orderBy("date")
+    seen_before = F.coalesce(F.lag("date").over(by_song) == F.date_sub("date", 1), F.lit(False))
+    per_day = (
+        songs.withColumn("is_new", ~seen_before)
+        .groupBy("date", "country_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_songs"),
+            F.sum(F.col("is_new").cast("long")).alias("n_new_songs"),
+        )
+    )
+    by_market = Window.partitionBy("country_id").orderBy("date")
+    had_previous = F.coalesce(F.lag("date").over(by_market) == F.date_sub("date", 1), F.lit(False))
+    out = per_day.withColumn("had_previous", had_previous).join(
+        country.select("country_id", "country_name"), "country_id"
     )
+    return out.select("date", "country_name", "n_songs", "n_new_songs", "had_previous")
 
 
 def artist_name_variants(members: DataFrame, rows: DataFrame) -> DataFrame:
