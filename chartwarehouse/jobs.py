@@ -352,6 +352,11 @@ def late_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_documents(table(spark, tables_dir, "chart_payloads"))
 
 
+def artist_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and artist of the stored facts, markets charted, entries, best rank and listeners."""
+    return reports.artist_reach(table(spark, tables_dir, "chart_facts"), table(spark, tables_dir, "artist_dim"))
+
+
 def artist_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist members, stored and new from the staged rows, that are spelling variants of each other."""
     rows = table(spark, tables_dir, "chart_rows")
@@ -689,3 +694,10 @@ SELECT * FROM (
         FROM chart_payloads GROUP BY object_key))
 WHERE last_days_late > 1
 """
+
+ARTIST_REACH_SQL = """
+SELECT f.date, f.artist_id, a.artist_name, count(DISTINCT f.country_id) AS n_markets,
+       count(*) AS entries, min(f.song_rank) AS best_rank, sum(f.listeners_count) AS total_listeners
+FROM chart_facts f LEFT JOIN artist_dim a ON a.artist_id = f.artist_id
+GROUP BY f.date, f.artist_id, a.artist_name
+"""

@@ -309,3 +309,29 @@ def late_documents(payloads: DataFrame, allowed_days: int = 1) -> DataFrame:
         F.datediff(run_date("last_landed_at"), "chart_date").alias("last_days_late"),
     )
     return out.where(F.col("last_days_late") > F.lit(allowed_days))
+
+
+def artist_reach(fact: DataFrame, artist: DataFrame) -> DataFrame:
+    """Per date and artist of the stored facts, how widely the artist charted across markets.
+
+    Returns the number of markets with at least one entry, the entries in
+    all, the best rank anywhere, and the listeners summed over the entries.
+    The markets are counted in two aggregations, first per (date, artist,
+    market) and then per (date, artist), both combining on the map side, so
+    a hot artist arrives at each step as one partial row per task, with no
+    row expansion for a distinct count. Artists missing from the dimension
+    keep their rows with a null name.
+    """
+    per_market = fact.groupBy("date", "artist_id", "country_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min("song_rank").alias("best_rank"),
+        F.sum("listeners_count").alias("listeners"),
+    )
+    per_artist = per_market.groupBy("date", "artist_id").agg(
+        F.count(F.lit(1)).alias("n_markets"),
+        F.sum("entries").alias("entries"),
+        F.min("best_rank").alias("best_rank"),
+        F.sum("listeners").alias("total_listeners"),
+    )
+    out = per_artist.join(artist.select("artist_id", "artist_name"), "artist_id", "left")
+    return out.select("date", "artist_id", "artist_name", "n_markets", "entries", "best_rank", "total_listeners")

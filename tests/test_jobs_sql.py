@@ -47,6 +47,7 @@ CASES = {
     "artist_name_variants": (jobs.artist_name_variants_job, jobs.ARTIST_NAME_VARIANTS_SQL),
     "rank_movement": (jobs.rank_movement_job, jobs.RANK_MOVEMENT_SQL),
     "late_documents": (jobs.late_documents_job, jobs.LATE_DOCUMENTS_SQL),
+    "artist_reach": (jobs.artist_reach_job, jobs.ARTIST_REACH_SQL),
 }
 
 

@@ -225,3 +225,24 @@ def test_late_documents_reports_versions_landed_after_the_day_following_their_ch
     ]
     assert rows(late_documents(payloads)) == sorted(want, key=repr)
     assert rows(late_documents(payloads, allowed_days=2)) == [want[1]]
+
+
+def test_artist_reach_counts_markets_entries_and_listeners(spark):
+    from chartwarehouse.operators.reports import artist_reach
+
+    d = dt.date
+    fact = spark.createDataFrame(
+        [
+            (d(2025, 1, 1), 1, 7, 3, 100), (d(2025, 1, 1), 1, 7, 9, 50),  # two entries in one market
+            (d(2025, 1, 1), 2, 7, 1, 10),
+            (d(2025, 1, 2), 1, 7, 4, 5),
+            (d(2025, 1, 1), 1, 8, 2, 0),  # artist 8 is no member
+        ],
+        "date DATE, country_id BIGINT, artist_id BIGINT, song_rank INT, listeners_count BIGINT",
+    )
+    artist = spark.createDataFrame([(7, "Ann")], "artist_id BIGINT, artist_name STRING")
+    assert rows(artist_reach(fact, artist)) == sorted([
+        (d(2025, 1, 1), 7, "Ann", 2, 3, 1, 160),
+        (d(2025, 1, 2), 7, "Ann", 1, 1, 4, 5),
+        (d(2025, 1, 1), 8, None, 1, 1, 2, 0),
+    ], key=repr)
