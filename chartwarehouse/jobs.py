@@ -334,10 +334,12 @@ def shared_song_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles shared by several artists in one member, or carrying several durations."""
     return reports.shared_song_members(table(spark, tables_dir, "chart_rows"))
 
+
 def chart_churn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and market of the stored facts, charted songs and those new since the day before."""
     return reports.chart_churn(table(spark, tables_dir, "chart_facts"), table(spark, tables_dir, "market_dim"))
 
+
 def rank_movement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, market and song of the stored facts, the best rank and its change since the day before."""
     return reports.rank_movement(
