@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -246,3 +247,19 @@ def test_artist_reach_counts_markets_entries_and_listeners(spark):
         (d(2025, 1, 2), 7, "Ann", 1, 1, 4, 5),
         (d(2025, 1, 1), 8, None, 1, 1, 2, 0),
     ], key=repr)
+
+
+def test_rank_movement_shuffles_the_fact_once(spark, capsys):
+    from chartwarehouse.operators.reports import rank_movement
+
+    fact = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), 1, 10, 5), (dt.date(2025, 1, 2), 1, 10, 3)],
+        "date DATE, country_id BIGINT, song_id BIGINT, song_rank INT",
+    )
+    song = spark.createDataFrame([(10, "Ten", 100)], "song_id BIGINT, song_name STRING, duration_sec INT")
+    country = spark.createDataFrame([(1, "Ann Land")], "country_id BIGINT, country_name STRING")
+    rank_movement(fact, song, country).explain()
+    plan = capsys.readouterr().out
+    # the aggregation and the window share one placement by (market, song); no shuffle by day
+    assert len(re.findall(r"hashpartitioning\(country_id#\d+L, song_id#\d+L,", plan)) == 1
+    assert "hashpartitioning(date" not in plan
