@@ -263,3 +263,18 @@ def test_rank_movement_shuffles_the_fact_once(spark, capsys):
     # the aggregation and the window share one placement by (market, song); no shuffle by day
     assert len(re.findall(r"hashpartitioning\(country_id#\d+L, song_id#\d+L,", plan)) == 1
     assert "hashpartitioning(date" not in plan
+
+
+def test_chart_churn_shuffles_the_fact_once(spark, capsys):
+    from chartwarehouse.operators.reports import chart_churn
+
+    fact = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), 1, 10), (dt.date(2025, 1, 2), 1, 10)],
+        "date DATE, country_id BIGINT, song_id BIGINT",
+    )
+    country = spark.createDataFrame([(1, "Ann Land")], "country_id BIGINT, country_name STRING")
+    chart_churn(fact, country).explain()
+    plan = capsys.readouterr().out
+    # fact rows move once, by (market, song); later shuffles carry per-day counts only
+    assert len(re.findall(r"hashpartitioning\(country_id#\d+L, song_id#\d+L,", plan)) == 1
+    assert len(re.findall(r"hashpartitioning\(date#\d+, country_id#\d+L, song_id", plan)) == 0
