@@ -278,3 +278,18 @@ def test_chart_churn_shuffles_the_fact_once(spark, capsys):
     # fact rows move once, by (market, song); later shuffles carry per-day counts only
     assert len(re.findall(r"hashpartitioning\(country_id#\d+L, song_id#\d+L,", plan)) == 1
     assert len(re.findall(r"hashpartitioning\(date#\d+, country_id#\d+L, song_id", plan)) == 0
+
+
+def test_artist_reach_counts_markets_without_expanding_rows(spark, capsys):
+    from chartwarehouse.operators.reports import artist_reach
+
+    fact = spark.createDataFrame(
+        [(dt.date(2025, 1, 1), 1, 7, 3, 100)],
+        "date DATE, country_id BIGINT, artist_id BIGINT, song_rank INT, listeners_count BIGINT",
+    )
+    artist = spark.createDataFrame([(7, "Ann")], "artist_id BIGINT, artist_name STRING")
+    artist_reach(fact, artist).explain()
+    plan = capsys.readouterr().out
+    # a distinct count would copy every row once per aggregate group (an Expand)
+    assert "Expand" not in plan
+    assert "partial_count" in plan
