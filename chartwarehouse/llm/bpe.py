@@ -28,7 +28,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 #: The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose encoding a worker remembers; longer pieces are encoded each time.
-REMEMBERED, REMEMBERED_LENGTH = 200_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 64
 #: Texts encoded at once.
 ROWS = 256
 
@@ -54,16 +54,17 @@ class Prefixes:
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of the bytes ``[start, stop)``; only prefixes behind ``start`` are redone."""
         piece = self.piece = self.piece[:start] + new + self.piece[stop:]
-        del self.last[start + 1 :]
-        codec, last = self.codec, self.last
+        last = self.last
+        del last[start + 1 :]
+        find, known, compatible, longest = self.codec.ranks.get, self.codec.pairs.get, self.codec.compatible, self.codec.longest
         for end in range(start + 1, len(piece) + 1):
-            for length in codec.lengths:
-                if length > end:
-                    raise ValueError("the vocabulary lacks a single byte")
-                token = codec.ranks.get(piece[end - length : end])
-                if token is not None and codec.compatible(last[end - length], token):
-                    last.append(token)
-                    break
+            for begin in range(end - 1, max(end - longest, 0) - 1, -1):
+                token = find(piece[begin:end])
+                if token is not None:
+                    fits = known((last[begin], token))
+                    if fits or fits is None and compatible(last[begin], token):
+                        last.append(token)
+                        break
             else:
                 raise ValueError("the vocabulary lacks a single byte")
 
@@ -85,7 +86,8 @@ class Codec(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.lengths = sorted({len(token) for token in ranks})
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
+        self.longest = max(map(len, ranks))
         self.pairs: dict[tuple[int, int], bool] = {}
         self.split = regex.compile(PATTERN).findall
 
@@ -105,19 +107,20 @@ class Codec(dict):
 
     def compatible(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: begin a piece) in an encoding."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            if before < 0:
-                known = self.merged(self.tokens[token]) == [token]
-            else:
-                known = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
-            self.pairs[before, token] = known
-        return known
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        if before < 0:
+            fits = self.merged(self.tokens[token]) == [token]
+        else:
+            fits = self.merged(self.tokens[before] + self.tokens[token]) == [before, token]
+        self.pairs[before, token] = fits
+        return fits
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(Prefixes(self, piece.encode()).tokens(), "<u4").tobytes()
+        data = piece.encode()
+        whole = self.ranks.get(data)
+        found = [whole] if whole is not None else Prefixes(self, data).tokens()
+        packed = b"".join(map(self.packed.__getitem__, found))
         if len(piece) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()

@@ -199,6 +199,29 @@ def _merged(found: DataFrame) -> DataFrame:
     )
 
 
+def clean(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+) -> DataFrame:
+    """The documents, with all their columns, that hold no window of the benchmark; no shuffle."""
+    at_text = documents.columns.index(text_col)
+    for _, texts in _item_blocks(benchmark, item_col, item_text_col):
+        shared = documents.sparkSession.sparkContext.broadcast(index(pa.array(texts, pa.string())))
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS):
+                    part = batch.slice(at, ROWS)
+                    _, spans, _ = match(part.column(at_text), shared.value)
+                    yield part.filter(pa.array([not x for x in spans], pa.bool_()))
+
+        documents = documents.mapInArrow(run, documents.schema)
+    return documents
+
+
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: its words, the words inside benchmark windows, and the items found."""
     hits = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x[1] - x[0])

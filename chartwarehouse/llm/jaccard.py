@@ -268,11 +268,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     document with fewer than ``SHINGLE`` words has its whole sequence as its only
     shingle. Documents without words (null and empty texts too) have no shingle
     and link with nothing. ``component_id`` is the smallest id that can be reached
-    by links, the document's own included.
+    by links, the document's own included. A row without an id stands for no group,
+    but gets the group of documents with the same set.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = stored(_signatures(documents), "sets")
-    classes = signed.where("n > 0").groupBy("set_id", "set_rest").agg(
+    classes = signed.where("n > 0 and doc_id is not null").groupBy("set_id", "set_rest").agg(
         F.min(F.struct("doc_id", "n", "bits")).alias("first")
     )
     classes = stored(classes.select("set_id", "set_rest", "first.*"), "classes")
@@ -295,6 +296,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def first_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, but for near duplicates of one with a smaller id.
+
+    Rows with the same id stay or go together, and rows without an id stay.
+    """
+    later = near_duplicates(documents).where("component_id <> doc_id").select("doc_id").distinct()
+    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+
+
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicate documents in the tables in ``sf_dir``."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -1,13 +1,15 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
-Both models are interpolated trigram models over one vocabulary of
-``SYMBOLS`` characters. The background model counts every document, the target
-model those that are marked as the target. Each document's score is the mean
-difference of its per-symbol losses: the lower, the more it is like the target.
-
-Counts are summed by Spark over the whole corpus. The vocabulary bounds the
-models' size (``SYMBOLS ** 3`` numbers each), so they can be broadcast for a corpus of
-any size.
+Both are interpolated bigram models of words. The background model counts every
+document, the target model a corpus of the kind that is wanted. They share one
+vocabulary. A document's score is the mean over its words of the target loss minus
+the background loss: the lower, the more it is like the target.
+
+Spark counts words and bigrams over both corpora. A word is in the vocabulary if it
+is at least one in ``VOCABULARY`` of all words, so there are at most that many; all
+others are one unknown word. The bigrams grow with the corpus. Those that are at
+least one in ``FREQUENT`` of all bigrams are broadcast and scored where the text
+is. The others, none of them frequent enough to burden a task, are joined.
 """
 
 from __future__ import annotations
@@ -20,110 +22,145 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwarehouse.llm.words import BLOCK, text_bytes
+from chartwarehouse.llm.tables import stored
+from chartwarehouse.llm.words import hash_words
 
-#: The ASCII characters; bytes of other characters share the places of the control characters.
-SYMBOLS = 128
-_SYMBOL = np.arange(256, dtype=np.uint32)
-_SYMBOL[128:] &= 31
-#: Weight of the shorter context in each estimate.
+VOCABULARY = 1 << 16
+FREQUENT = 1 << 20
+#: Weight of the single word's share in the estimate after another word.
 SMOOTHING = 8.0
-ROWS = 2048
+#: Texts taken at once.
+ROWS = 1024
 
 
-class Models(NamedTuple):
-    """Loss in nats of each symbol after each two symbols, by trigram code."""
+class Words(NamedTuple):
+    """The shared vocabulary. Number 0 is the unknown word, which also stands before a text's first word."""
 
-    target: np.ndarray
-    background: np.ndarray
+    hashes: np.ndarray  #: sorted hashes of words 1, 2, ...
+    counts: np.ndarray  #: float64 2 x words: how often each word is in the target and in the background
 
 
-def _codes(data: np.ndarray) -> np.ndarray:
-    """Trigram code at each byte but the last two."""
-    symbols = _SYMBOL[data]
-    return (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
+def bigrams(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the words ``(before, word)`` as ``before * (VOCABULARY + 1) + word``, and words of each text."""
+    words = hash_words(texts)
+    number = np.zeros(len(words.hashes), np.int64)
+    if len(hashes) and len(number):
+        at = np.minimum(np.searchsorted(hashes, words.hashes), len(hashes) - 1)
+        number = np.where(hashes[at] == words.hashes, at + 1, 0)
+    before = np.append(0, number[:-1])[: len(number)]
+    before[(np.cumsum(words.counts) - words.counts)[words.counts > 0]] = 0
+    return before * (VOCABULARY + 1) + number, words.counts
 
 
-def _parts(bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """``(text, begin, end)`` of the trigrams of each text, long texts in several parts."""
-    for text, (begin, end) in enumerate(zip(bounds[:-1].tolist(), (bounds[1:] - 2).tolist())):
-        for at in range(begin, end, BLOCK):
-            yield text, at, min(at + BLOCK, end)
+def _counted(target: DataFrame, background: DataFrame, grams) -> DataFrame:
+    """``(gram, target, background)``: how often each gram is in both corpora."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [grams(batch.column(0).slice(at, ROWS)) for at in range(0, batch.num_rows, ROWS)]
+            found, n = np.unique(np.concatenate([*parts, np.empty(0, np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], names=["gram", "n"])
+
+    none, n = F.lit(0).cast("bigint"), F.col("n")
+    both = target.mapInArrow(run, "gram bigint, n bigint").select("gram", n.alias("target"), none.alias("background"))
+    both = both.unionAll(background.mapInArrow(run, "gram bigint, n bigint").select("gram", none, "n"))
+    return both.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def vocabulary(target: DataFrame, background: DataFrame) -> Words:
+    """The words that both models know, with their counts."""
+    words = stored(_counted(target, background, lambda texts: hash_words(texts).hashes.view(np.int64)), "words")
+    sums = words.agg(F.sum("target"), F.sum("background")).first()
+    total = sum(x or 0 for x in sums)
+    known = words.where((F.col("target") + F.col("background")) * VOCABULARY >= total).toArrow()
+    hashes = known.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    counts = np.array([known.column(name).to_numpy()[order] for name in ("target", "background")], np.float64)
+    unknown = np.array([[x or 0] for x in sums]) - counts.sum(1, keepdims=True)
+    return Words(hashes[order], np.concatenate([unknown, counts], axis=1))
+
+
+def losses(words: Words, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Loss in nats of each bigram, in the target and the background model; ``counts`` are those of the bigrams."""
+    before, word = np.divmod(grams, VOCABULARY + 1)
+    totals, size = words.counts.sum(1, keepdims=True), words.counts.shape[1]
+    alone = (words.counts[:, word] + 1) / (totals + size)
+    return -np.log((counts + SMOOTHING * alone) / (words.counts[:, before] + SMOOTHING))
 
-def count_trigrams(documents: DataFrame, text_col: str = "text", target_col: str = "target") -> DataFrame:
-    """``(code, background, target)``: how often each trigram occurs in all documents and in the target's."""
+
+def bigram_losses(target: DataFrame, background: DataFrame, words: Words) -> DataFrame:
+    """``(gram, n, target, background)``: each bigram of the background with its count and both losses."""
+    shared = background.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SYMBOLS**3), np.int64)
         for batch in batches:
-            data, bounds = text_bytes(batch.column(0))
-            marked = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            for text, begin, end in _parts(bounds):
-                codes = _codes(data[begin : end + 2])
-                np.add.at(counts[0], codes, 1)
-                if marked[text]:
-                    np.add.at(counts[1], codes, 1)
-        seen = np.flatnonzero(counts[0])
-        columns = [pa.array(seen.astype(np.int32)), pa.array(counts[0, seen]), pa.array(counts[1, seen])]
-        yield pa.RecordBatch.from_arrays(columns, names=["code", "background", "target"])
-
-    rows = documents.select(F.col(text_col), F.col(target_col).cast("boolean"))
-    counted = rows.mapInArrow(run, "code int, background bigint, target bigint")
-    return counted.groupBy("code").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Interpolated trigram losses from trigram counts."""
-    triples = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS).astype(np.float64)
-    pairs, singles = triples.sum(0), triples.sum((0, 1))
-    one = (singles + 1) / (singles.sum() + SYMBOLS)
-    two = (pairs + SMOOTHING * one) / (pairs.sum(1, keepdims=True) + SMOOTHING)
-    three = (triples + SMOOTHING * two) / (triples.sum(2, keepdims=True) + SMOOTHING)
-    return -np.log(three).astype(np.float32).reshape(-1)
-
-
-def fit(documents: DataFrame, text_col: str = "text", target_col: str = "target") -> Models:
-    """Both models, from the counts of every document."""
-    counts = np.zeros((2, SYMBOLS**3), np.int64)
-    found = count_trigrams(documents, text_col, target_col).toArrow()
-    codes = found.column("code").to_numpy()
-    counts[0, codes], counts[1, codes] = found.column("target").to_numpy(), found.column("background").to_numpy()
-    return Models(losses(counts[0]), losses(counts[1]))
-
-
-def score(documents: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_symbols, target_loss, background_loss, difference)`` of every document; no shuffle.
-
-    Losses are means over the symbols from the third on. A text without a third
-    symbol (null and empty ones too) has none, and null losses.
+            gram, *counts = (column.to_numpy() for column in batch.columns)
+            found = losses(shared.value, gram, np.array(counts, np.float64)).astype(np.float32)
+            columns = [batch.column(0), batch.column(2), *map(pa.array, found)]
+            yield pa.RecordBatch.from_arrays(columns, names=["gram", "n", "target", "background"])
+
+    counted = _counted(target, background, lambda texts: bigrams(texts, shared.value.hashes)[0])
+    return counted.where("background > 0").mapInArrow(run, "gram bigint, n bigint, target float, background float")
+
+
+def score(
+    documents: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", target_col: str = "text"
+) -> DataFrame:
+    """``(id, n_words, target_loss, background_loss, difference)`` of every document.
+
+    The losses are means over the words. A text without words (null and empty ones
+    too) has none, and null losses. Rows with the same id are scored as one text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+    texts, wanted = documents.select(F.col(text_col)), target.select(F.col(target_col))
+    words = vocabulary(wanted, texts)
+    table = stored(bigram_losses(wanted, texts, words), "bigrams")
+    often = F.col("n") * FREQUENT >= int(words.counts[1].sum())
+    known = table.where(often).toArrow().sort_by("gram")
+    values = np.array([known.column(name).to_numpy() for name in ("target", "background")], np.float64)
+    shared = documents.sparkSession.sparkContext.broadcast((words.hashes, known.column("gram").to_numpy(), values))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, frequent, values = shared.value
         for batch in batches:
-            data, bounds = text_bytes(batch.column(1))
-            sums = np.zeros((2, batch.num_rows))
-            for text, begin, end in _parts(bounds):
-                codes = _codes(data[begin : end + 2])
-                sums[0, text] += shared.value.target[codes].sum(dtype=np.float64)
-                sums[1, text] += shared.value.background[codes].sum(dtype=np.float64)
-            n = np.maximum(np.diff(bounds) - 2, 0)
-            target, background = sums / np.maximum(n, 1)
-            numbers = [pa.array(x, mask=n == 0) for x in (target, background, target - background)]
-            names = [id_col, "n_symbols", "target_loss", "background_loss", "difference"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), *numbers], names=names)
-
-    rows = documents.select(F.col(id_col), F.col(text_col))
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(
-        run, f"`{id_col}` {kind}, n_symbols bigint, target_loss double, background_loss double, difference double"
+            for begin in range(0, batch.num_rows, ROWS):
+                part = batch.slice(begin, ROWS)
+                grams, counts = bigrams(part.column(1), hashes)
+                text = np.repeat(np.arange(len(counts)), counts)
+                at = np.minimum(np.searchsorted(frequent, grams), max(len(frequent) - 1, 0))
+                here = frequent[at] == grams if len(frequent) else np.zeros(len(grams), bool)
+                sums = [np.bincount(text[here], x[at[here]], len(counts)) for x in values]
+                # The rest, once for each text: the text's row in the high bits, the bigram in the low ones.
+                rest, n = np.unique((text[~here] << 34) | grams[~here], return_counts=True)
+                rows = np.append(np.arange(len(counts)), rest >> 34)
+                none = np.zeros(len(rest))
+                # Rows that need no bigram get negative ones, so that they spread over all tasks.
+                columns = [
+                    part.column(0).take(pa.array(rows)),
+                    pa.array(np.append(-1 - np.arange(begin, begin + len(counts)), rest & ((1 << 34) - 1))),
+                    pa.array(np.append(counts - np.bincount(rest >> 34, n, len(counts)).astype(np.int64), n)),
+                    *(pa.array(np.append(x, none)) for x in sums),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "gram", "n_words", "here_target", "here_background"])
+
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    parts = rows.mapInArrow(run, f"id {kind}, gram bigint, n_words bigint, here_target double, here_background double")
+    parts = parts.join(table.where(~often).drop("n"), "gram", "left")
+    loss = lambda name: F.col(f"here_{name}") + F.coalesce(F.col(name) * F.col("n_words"), F.lit(0))
+    sums = parts.groupBy("id").agg(
+        F.sum("n_words").alias("n_words"), *(F.sum(loss(name)).alias(name) for name in ("target", "background"))
+    )
+    mean = lambda name: F.try_divide(F.col(name), F.col("n_words"))
+    return sums.select(
+        F.col("id").alias(id_col),
+        "n_words",
+        mean("target").alias("target_loss"),
+        mean("background").alias("background_loss"),
+        (mean("target") - mean("background")).alias("difference"),
     )
 
 
 def scored_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score every document of the tables in ``sf_dir``; the target is the documents labelled as good."""
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    return score(documents, fit(documents.join(good, "doc_id", "left")))
+    """Score every document of the tables in ``sf_dir``; the target is what assistants say in the conversations."""
+    answers = spark.read.parquet(f"{sf_dir}/conversations.parquet").where("role = 'assistant'")
+    return score(spark.read.parquet(f"{sf_dir}/documents.parquet"), answers)

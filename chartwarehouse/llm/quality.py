@@ -149,6 +149,20 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, score double")
 
 
+def accepted(documents: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose score is at least ``ACCEPTED``; no shuffle."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    at_text = documents.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                yield part.filter(pa.array(vote(shared.value, features(part.column(at_text))) >= ACCEPTED))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def scored_documents_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document of the tables in ``sf_dir``; a fifth of the ids is held out of the fit."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
