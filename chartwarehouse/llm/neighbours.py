@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384
-PROJECTIONS = 64
-COLLISIONS = 0.5
+PROJECTIONS = 32
+COLLISIONS = 0.4
 FIRST_WIDTH, WIDER = 0.3, 1.25
 #: Standard deviations between the expected collisions of a near vector and the threshold.
-CERTAINTY = 1.7
+CERTAINTY = 1.3
 
 
 class Block:
@@ -46,25 +46,34 @@ class Block:
         rest = np.sqrt(np.maximum(1 - (norms / norms.max()) ** 2, 0))
         self.directions = np.random.default_rng(0).standard_normal((vectors.shape[1] + 1, PROJECTIONS))
         projected = np.column_stack([self.vectors / norms.max(), rest]) @ self.directions
-        self.order = np.ascontiguousarray(np.argsort(projected, axis=0).T.astype(np.int32))
-        self.sorted = np.ascontiguousarray(np.sort(projected, axis=0).T)
+        # The arrays lie end to end, each shifted behind the one before, so that one lookup serves all.
+        self.order = np.argsort(projected, axis=0).T.astype(np.int32).reshape(-1)
+        self.shifts = np.arange(PROJECTIONS) * 4 * (np.abs(projected).max() + 1)
+        self.sorted = (np.sort(projected, axis=0) + self.shifts).T.reshape(-1)
+        self.reach = np.abs(projected).max() + 1
         self.largest = norms.max()
+        self.width = FIRST_WIDTH
+        self.begins = np.arange(PROJECTIONS) * len(self.vectors)
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` best ``(inner product, id)`` found, without the query's own row."""
         length = np.linalg.norm(query)
         centre = (query / length) @ self.directions[:-1]
-        count = np.zeros(len(self.vectors), np.uint8)
-        low = [int(np.searchsorted(row, x)) for row, x in zip(self.sorted, centre)]
-        high, seen = list(low), np.zeros(len(self.vectors), bool)
+        centre = np.clip(centre, -self.reach, self.reach) + self.shifts
+        count = np.zeros(len(self.vectors), np.int64)
+        low = high = np.searchsorted(self.sorted, centre)
+        seen = np.zeros(len(self.vectors), bool)
         found, scores = np.empty(0, np.int64), np.empty(0)
-        width = FIRST_WIDTH
+        width = self.width
         while True:
-            for j, (row, order) in enumerate(zip(self.sorted, self.order)):
-                begin, end = np.searchsorted(row, (centre[j] - width, centre[j] + width))
-                count[order[begin : low[j]]] += 1
-                count[order[high[j] : end]] += 1
-                low[j], high[j] = min(begin, low[j]), max(end, high[j])
+            reach = min(width, self.reach)
+            begin, end = np.searchsorted(self.sorted, [centre - reach, centre + reach])
+            # Windows end where their array does.
+            begin = np.maximum(begin, self.begins)
+            end = np.minimum(end, self.begins + len(self.vectors))
+            new = [self.order[i:j] for i, j in zip([*begin, *high], [*low, *end])]
+            count += np.bincount(np.concatenate(new), minlength=len(count))
+            low, high = begin, end
             new = np.flatnonzero((count > COLLISIONS * PROJECTIONS) & ~seen)
             seen[new] = True
             found, scores = np.append(found, new), np.append(scores, self.vectors[new] @ query)
@@ -77,6 +86,8 @@ class Block:
                 if share - CERTAINTY * math.sqrt(share * (1 - share) / PROJECTIONS) >= COLLISIONS:
                     break
             width *= WIDER
+        # The next query begins a little below the width that this one needed.
+        self.width = max(width / WIDER**2, FIRST_WIDTH)
         if len(found) > k + 1:
             least = np.partition(scores, -k - 1)[-k - 1]
             found = found[scores >= least - 1e-9 * length * self.largest]
@@ -114,7 +125,8 @@ def nearest(
     blocks = max(math.ceil(rows.count() / BLOCK_ROWS), 1)
     members = rows.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), "asks": F.lit(False)})
     queries = rows.where("asks").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    dealt = members.unionByName(queries).repartition(blocks, "block").sortWithinPartitions("block", "length", "asks")
+    dealt = members.unionByName(queries).repartitionByRange(blocks, "block")
+    dealt = dealt.sortWithinPartitions("block", "length", "asks", "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, block, ids, parts = None, None, [], []
