@@ -8,9 +8,10 @@ ever expanded into all its pairs:
 2. Order all shingles, those in many documents last. Two sets that are similar
    enough share a shingle among the first quarter of each, so each set is dealt out
    under those shingles only, and the sets under one shingle form a tile.
-3. In a tile, sets are in order of size. A small tile gives all pairs whose sizes
-   allow a link. In a large one, each set is paired with the first of its size
-   band only, which connects a crowd of near copies with one pair for each.
+3. In a tile, sets are in bands of similar size. A small tile gives all pairs whose
+   sizes allow a link. In a large one, each set is paired with the first of its
+   band, the first of the band below and its neighbours only. Sets are in order of
+   their hashes, so these are mostly the same in all tiles of a crowd of near copies.
 4. Hashed bitmaps, whose differing bits bound the overlap from above, remove most
    pairs. The others are checked exactly on sorted arrays.
 5. Large tiles that still hold sets of several components are searched
@@ -20,6 +21,7 @@ ever expanded into all its pairs:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -36,11 +38,13 @@ SHINGLE = 5
 #: Least Jaccard similarity of a link, in percent.
 THRESHOLD = 75
 #: A shingle in more than one of so many documents is ordered last.
-FREQUENT = 1000
+FREQUENT = 10_000
 #: A tile of up to so many sets gives all pairs.
 SMALL_TILE = 12
 #: Sets on each side of one piece of a large tile.
-PIECE = 2000
+PIECE = 1000
+#: Sets before it in a large tile that each set is paired with.
+NEIGHBOURS = 8
 ROWS = 256
 
 
@@ -58,7 +62,7 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> list[np.ndarray]:
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
     """Parity of the number of shingles at each place; longer for larger sets, as packed 64-bit words."""
-    bits = 1 << max(int(len(shingles) * 1.5).bit_length(), 6)
+    bits = 1 << max((3 * len(shingles)).bit_length(), 6)
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -111,7 +115,7 @@ def _frequent(documents: DataFrame, total: int) -> np.ndarray:
         for batch in batches:
             sets = [x for at in range(0, batch.num_rows, ROWS) for x in shingle_sets(batch.column(0).slice(at, ROWS))]
             shingles, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = counts > max(2, len(sets) // (2 * FREQUENT))
+            often = counts > 1
             columns = [pa.array(shingles[often].view(np.int64)), pa.array(counts[often])]
             yield pa.RecordBatch.from_arrays(columns, names=["shingle", "n"])
 
@@ -153,10 +157,15 @@ def _dealt(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def _candidates(dealt: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of set ids from every tile, and the members ``(a, shingle)`` of large tiles."""
-    ordered = dealt.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id")
+    # The largest set of a band has less than 100 / THRESHOLD times the shingles of the smallest.
+    band = F.floor(F.log(F.col("n")) / math.log(100 / THRESHOLD)).cast("int")
+    ordered = dealt.withColumn("band", band).repartition("shingle").sortWithinPartitions("shingle", "band", "set_id")
+
+    def fit(n: int, m: int) -> bool:
+        return 100 * min(n, m) >= THRESHOLD * max(n, m)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, tile, count, first = None, [], 0, (0, 0)
+        shingle, tile, firsts, before, last = None, [], [], [], None
         for batch in batches:
             pairs, members = set(), []
             columns = [column.to_numpy() for column in batch.columns]
@@ -165,25 +174,25 @@ def _candidates(dealt: DataFrame) -> DataFrame:
             busy = np.append(same, True) | np.insert(same, 0, columns[0][:1] == shingle)
             if len(busy):
                 busy[0] = True
-            for key, n, set_id in zip(*(column[busy].tolist() for column in columns)):
+            for key, n, set_id, band in zip(*(column[busy].tolist() for column in columns)):
                 if key != shingle:
-                    shingle, tile, count, first = key, [], 0, (n, set_id)
+                    shingle, tile, count, firsts, before = key, [], 0, [], []
                 elif set_id == last:
                     continue
                 last = set_id
                 count += 1
+                if not firsts or firsts[-1][0] != band:
+                    firsts = [*firsts[-1:], (band, n, set_id)]
+                near = [(m, x) for _, m, x in firsts] + before
+                before = [*before[1 - NEIGHBOURS :], (n, set_id)]
                 if count <= SMALL_TILE:
-                    pairs.update((other, set_id) for m, other in tile if 100 * m >= THRESHOLD * n)
+                    pairs.update((min(other, set_id), max(other, set_id)) for m, other in tile if fit(n, m))
                     tile.append((n, set_id))
                     continue
                 if count == SMALL_TILE + 1:
                     members += [(other, key) for _, other in tile]
-                    first = next(x for x in [*tile, (n, set_id)] if 100 * x[0] >= THRESHOLD * n)
                 members.append((set_id, key))
-                if 100 * first[0] < THRESHOLD * n:
-                    first = (n, set_id)
-                if first[1] != set_id:
-                    pairs.add((first[1], set_id))
+                pairs.update((min(x, set_id), max(x, set_id)) for m, x in near if x != set_id and fit(n, m))
             rows = [(a, b, None) for a, b in pairs] + [(a, None, key) for a, key in members]
             arrays = [pa.array(column, pa.int64()) for column in (zip(*rows) if rows else ([], [], []))]
             yield pa.RecordBatch.from_arrays(arrays, names=["a", "b", "shingle"])
@@ -225,40 +234,54 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame
     return _mapped(near.select("a", "b", "x", "y"), check, "a bigint, b bigint")
 
 
+def _search(piece: pa.Table) -> pa.Table:
+    """Pairs of a piece that are in different components, in no earlier tile, and whose bitmaps allow a link."""
+    own, i, j = (piece.column(name).to_numpy() for name in ("own", "i", "j"))
+    n, ids, group = (piece.column(name).to_numpy() for name in ("n", "set_id", "component"))
+    maps = [np.frombuffer(x, np.uint64) for x in piece.column("bits").to_pylist()]
+    sizes = np.array([len(x) for x in maps])
+    tile, tiles = piece.column("shingle")[0].as_py(), [frozenset(x) for x in piece.column("tiles").to_pylist()]
+    # All pairs have a set outside the largest component.
+    groups, where, counts = np.unique(group, return_inverse=True, return_counts=True)
+    small = where != counts.argmax()
+    a, b = [], []
+    for words in np.unique(sizes[small]).tolist():
+        # Bitmaps of other lengths are folded to the shorter one of the two.
+        others = [np.flatnonzero(sizes == other) for other in (words // 2, words, words * 2)]
+        folded = [np.array([_folded(maps[k], min(len(maps[k]), words)) for k in other]) for other in others]
+        for k in np.flatnonzero(small & (sizes == words)):
+            for other, bits in zip(others, folded):
+                fit = (group[other] != group[k]) & (100 * n[other] >= THRESHOLD * n[k])
+                fit &= (100 * n[k] >= THRESHOLD * n[other]) & ((own[other] != own[k]) | (i[0] == j[0]))
+                fit &= ~small[other] | (ids[other] > ids[k])
+                if fit.any():
+                    bits = bits[fit]
+                    differing = np.bitwise_count(bits ^ _folded(maps[k], bits.shape[1])).sum(axis=1).astype(np.int64)
+                    near = other[fit][_may_link(n[other[fit]], n[k], differing)]
+                    near = [x for x in near.tolist() if min(tiles[k] & tiles[x]) == tile]
+                    a += [ids[k]] * len(near)
+                    b += ids[near].tolist()
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def _rest(members: DataFrame, sets: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs in large tiles that are in different components so far and whose bitmaps allow a link."""
-    rows = members.join(sets, members["a"] == sets["set_id"]).select("shingle", "set_id", "n", "bits", "doc_id")
-    rows = rows.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "doc_id")).drop("doc_id")
+    placed = sets.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = placed.select(F.col("set_id").alias("a"), F.coalesce("component", "doc_id").alias("component"))
+    rows = stored(members.join(placed, "a"), "members")
     open_tiles = rows.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component"), F.max("component"))
     open_tiles = open_tiles.where("min(component) <> max(component)").select("shingle", "size")
-    rows = rows.join(open_tiles, "shingle")
+    # Each set's tiles travel with it: a pair is told in the first tile that both are in only.
+    tiles = rows.join(open_tiles, "shingle").groupBy(F.col("a").alias("set_id"), "component")
+    tiles = tiles.agg(F.collect_set(F.struct("shingle", "size")).alias("tiles"))
+    rows = tiles.join(sets.select("set_id", "n", "bits"), "set_id").select("*", F.explode("tiles").alias("tile"))
+    rows = rows.select("set_id", "component", "n", "bits", "tile.*", F.col("tiles.shingle").alias("tiles"))
     pieces = F.ceil(F.col("size") / PIECE).cast("int")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("set_id"), pieces).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
     rows = rows.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
-
-    def search(piece: pa.Table) -> pa.Table:
-        own, i, j = (piece.column(name).to_numpy() for name in ("own", "i", "j"))
-        n, ids, group = (piece.column(name).to_numpy() for name in ("n", "set_id", "component"))
-        maps = [np.frombuffer(x, np.uint64) for x in piece.column("bits").to_pylist()]
-        a, b = [], []
-        for words in sorted({len(x) for x in maps}):
-            # Sets with this or a longer bitmap against those with this one.
-            longer = np.flatnonzero([len(x) >= words for x in maps])
-            folded = np.array([_folded(maps[k], words) for k in longer])
-            for k in np.flatnonzero([len(x) == words for x in maps]):
-                fit = (group[longer] != group[k]) & (100 * n[longer] >= THRESHOLD * n[k])
-                fit &= (100 * n[k] >= THRESHOLD * n[longer]) & ((own[longer] != own[k]) | (i[0] == j[0]))
-                other = longer[fit]
-                differing = np.bitwise_count(folded[fit] ^ maps[k]).sum(axis=1).astype(np.int64)
-                near = other[_may_link(n[other], n[k], differing)]
-                a += [ids[k]] * len(near)
-                b += ids[near].tolist()
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    found = rows.groupBy("shingle", "i", "j").applyInArrow(search, "a bigint, b bigint")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = rows.groupBy("shingle", "i", "j").applyInArrow(_search, "a bigint, b bigint")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -280,9 +303,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = classes.select("set_id", "n", "bits", "doc_id")
 
     found = stored(_candidates(_dealt(documents, _frequent(documents, signed.count()))), "candidates")
-    links = stored(_links(found.where("b is not null").select("a", "b"), sets, documents), "links")
+    checked = found.where("b is not null").select("a", "b")
+    links = stored(_links(checked, sets, documents), "links")
     known = components(links)
-    rest = stored(_rest(found.where("b is null").select("a", "shingle"), sets, known), "pairs")
+    rest = _rest(found.where("b is null").select("a", "shingle"), sets, known)
+    rest = stored(rest.join(checked, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         more = stored(_links(rest, sets, documents), "links")
         if not more.isEmpty():
