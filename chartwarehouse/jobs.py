@@ -438,7 +438,7 @@ a AS (
   FROM chart_facts f JOIN artist_dim ar USING (artist_id) JOIN market_dim c USING (country_id)
   GROUP BY f.date, c.country_name, ar.artist_name)
 SELECT a.date, a.country_name, a.artist_name, a.appearances, d.avg_duration_sec
-FROM a JOIN d USING (date, country_name)
+FROM a LEFT JOIN d USING (date, country_name)
 """
 
 WAREHOUSE_TABLE_IO_SQL = """

@@ -39,9 +39,10 @@ def load_ods(
 
 
 def quarantine_documents(wh: Warehouse, parsed: DataFrame) -> None:
-    """Record the keys of documents that cannot be loaded, with the reason."""
+    """Record the keys of documents that cannot be loaded, with the reason; those recorded before stay as they are."""
     bad = unloadable_documents(parsed).withColumn("quarantined_at", F.current_timestamp())
-    wh.append(bad, QUARANTINE_DOCUMENTS.name)
+    known = wh.read(QUARANTINE_DOCUMENTS.name)
+    wh.append(insert_if_absent(bad, known, QUARANTINE_DOCUMENTS.key, ("reason",)), QUARANTINE_DOCUMENTS.name)
 
 
 def load_documents(

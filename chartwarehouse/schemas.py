@@ -98,8 +98,8 @@ MART_ARTIST_APPEARANCES = TableSpec(
 
 QUARANTINE_DOCUMENTS = TableSpec(
     "quarantine.raw_documents",
-    _schema("object_key STRING, reason STRING, n_tracks INT, quarantined_at TIMESTAMP"),
-    key=("object_key",),
+    _schema("object_key STRING, landed_at TIMESTAMP, reason STRING, n_tracks INT, quarantined_at TIMESTAMP"),
+    key=("object_key", "landed_at"),
 )
 
 QUARANTINE_REQUESTS = TableSpec(

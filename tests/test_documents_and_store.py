@@ -10,11 +10,13 @@ import json
 import uuid
 from datetime import date
 
+import pytest
+
 from chartwarehouse.operators import flatten
 from chartwarehouse.session import new_run_dir
 from chartwarehouse.sources import raw_store, tables
 
-from conftest import rows
+from comparing import rows
 
 
 def _track(name="Alpha", artist="Ann", duration="200", listeners="900", rank="1", **extra):
@@ -147,3 +149,19 @@ def test_merge_if_absent_into_a_relational_table(spark):
     assert _merge_twice(spark, target, f"{catalog}.APP.artists_staging") == WANT_MERGED
     names = [r[1] for r in spark.sql(f"SHOW TABLES IN {catalog}.APP").collect()]
     assert names == ["artists"]
+
+
+@pytest.mark.parametrize(
+    ("body", "tracks"),
+    [
+        ('{"tracks": {"track": []}}', 0),
+        ('{"tracks": {"track": []}} trailing', None),
+        ('{"tracks": {"track": []}}{"tracks": {"track": []}}', None),
+        ('{"tracks": {"track": []}}, 1', None),
+        ("", None),
+    ],
+)
+def test_text_after_the_document_makes_it_unloadable(spark, body, tracks):
+    """The bodies are made up for the test."""
+    docs = spark.createDataFrame([("top_100/raw/2025-01-01/A_2025-01-01.json", body)], "object_key string, body string")
+    assert [row.n_tracks for row in flatten.parse_documents(docs).collect()] == [tracks]

@@ -12,7 +12,7 @@ import pytest
 
 from chartwarehouse import jobs
 
-from conftest import as_multiset
+from comparing import as_multiset
 
 CASES = {
     "run_date": (jobs.run_date_job, jobs.RUN_DATE_SQL),

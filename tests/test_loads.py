@@ -17,7 +17,7 @@ from chartwarehouse.operators.inserts import absent_keys, first_per_key, insert_
 from chartwarehouse.operators.lookups import fact_rows_from_ods, lookup_id
 from chartwarehouse.schemas import DIM_ARTIST, DIM_COUNTRY, DIM_SONG
 
-from conftest import rows
+from comparing import rows
 
 SCHEMA = "k1 STRING, k2 INT, ord INT, pos INT, v STRING"
 
