@@ -7,10 +7,8 @@ from chartwarehouse.functions.keys import (
     RAW_PREFIX,
     country_from_key,
     date_from_key,
-    decode_file_path,
     market_is_valid,
     raw_object_key,
-    relative_raw_key,
 )
 
 __all__ = [
@@ -19,10 +17,8 @@ __all__ = [
     "country_from_key",
     "date_from_key",
     "day_text",
-    "decode_file_path",
     "market_is_valid",
     "raw_object_key",
-    "relative_raw_key",
     "run_date",
     "strict_int",
     "surrogate_id",

@@ -43,21 +43,3 @@ def market_is_valid(market: Column | str) -> Column:
     """True when a market can be written into an object key and read back."""
     m = _c(market)
     return m.isNotNull() & ~m.contains("_") & ~m.contains("/")
-
-
-def decode_file_path(path: Column | str) -> Column:
-    """Decode a file URI as Spark reports it in ``_metadata.file_path``.
-
-    Spark percent-encodes spaces and ``%`` but leaves ``+`` as it is, so ``+``
-    is protected before decoding (plain URL decoding would turn it into a space).
-    """
-    return F.url_decode(F.replace(_c(path), F.lit("+"), F.lit("%2B")))
-
-
-def relative_raw_key(path: Column | str) -> Column:
-    """Key relative to the raw root of a decoded file path under it.
-
-    Raw objects always sit two levels below ``top_100/raw``, so the key is the
-    prefix plus the last two path segments, wherever the root itself lies.
-    """
-    return F.concat(F.lit(RAW_PREFIX), F.substring_index(_c(path), "/", -2))

@@ -35,7 +35,7 @@ from chartwarehouse.schemas import (
     STAGED_ORDER,
 )
 from chartwarehouse.session import new_run_dir
-from chartwarehouse.sources.raw_store import write_raw
+from chartwarehouse.sources.raw_store import read_raw, write_raw
 from chartwarehouse.sources.tables import Warehouse, read_table, save_table
 
 # The chart span the tables cover.
@@ -170,8 +170,6 @@ def raw_json_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     A later version of a name replaces the earlier; markets with ``_`` or
     ``/`` are refused.
     """
-    from chartwarehouse.sources.raw_store import read_raw
-
     payloads = table(spark, tables_dir, "chart_payloads")
     documents = payloads.select(
         date_from_key("object_key").alias("source_date"),
@@ -181,7 +179,7 @@ def raw_json_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     root = new_run_dir(spark, "raw")
     write_raw(documents, root, order_by="landed_at")
-    return read_raw(spark, root, span_dates())
+    return read_raw(spark, root)
 
 
 # Loads -----------------------------------------------------------------------

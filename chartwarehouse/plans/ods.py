@@ -65,8 +65,8 @@ def load_documents(
         parsed.unpersist()
 
 
-def load_ods_from_raw(spark, raw_root: str, wh: Warehouse, dates: Sequence[date]) -> None:
-    """List and read the dates' raw objects and load them into the operational table.
+def load_ods_from_raw(spark, raw_root: str, wh: Warehouse, dates: Sequence[date] | None = None) -> None:
+    """List and read the dates' raw objects, or all, and load them into the operational table.
 
     Within the load, the earliest element in (object key, array position)
     order wins. Absent dates load nothing.

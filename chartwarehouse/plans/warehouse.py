@@ -14,9 +14,9 @@ from chartwarehouse.sources.tables import Warehouse
 
 
 def refresh_warehouse(
-    spark: SparkSession, raw_root: str, wh: Warehouse, dates: Sequence[date], mode: str = "replace"
+    spark: SparkSession, raw_root: str, wh: Warehouse, dates: Sequence[date] | None = None, mode: str = "replace"
 ) -> None:
-    """Carry the dates' raw documents through every layer, in layer order.
+    """Carry the dates' raw documents, or all, through every layer, in layer order.
 
     The dates are explicit arguments, never the wall clock, and all of them
     are processed in one pass per layer. Every layer is insert-if-absent or

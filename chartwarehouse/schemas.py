@@ -108,6 +108,16 @@ QUARANTINE_REQUESTS = TableSpec(
     key=("request_id",),
 )
 
+# Progress of the incremental raw load: the objects each run found, and the runs that loaded theirs.
+FOUND_OBJECTS = TableSpec(
+    "progress.found_objects",
+    _schema("object_key STRING, size BIGINT, modified_at TIMESTAMP, run STRING"),
+    key=("run", "object_key"),
+    partition_by=("run",),
+)
+
+FINISHED_RUNS = TableSpec("progress.finished_runs", _schema("run STRING"), key=("run",))
+
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (
@@ -120,6 +130,8 @@ TABLES: dict[str, TableSpec] = {
         MART_ARTIST_APPEARANCES,
         QUARANTINE_DOCUMENTS,
         QUARANTINE_REQUESTS,
+        FOUND_OBJECTS,
+        FINISHED_RUNS,
     )
 }
 

@@ -115,6 +115,37 @@ def test_raw_store_round_trip(spark):
     assert raw_store.read_raw(spark, root, [date(2025, 3, 1)]).count() == 0
 
 
+def test_store_keeps_objects_of_any_name_and_date(spark):
+    """The markets and bodies are made up for the test."""
+    root = new_run_dir(spark, "raw")
+    markets = ["", ".Dot", "A+B", "100%", "Blank"]
+    day, old = date(2025, 1, 2), date(1999, 12, 31)
+    docs = [(day, m, "" if m == "Blank" else f"text of {m}") for m in markets] + [(old, "Old", "o"), (None, "Lost", "x")]
+    refused = raw_store.write_raw(spark.createDataFrame(docs, "source_date DATE, country STRING, payload STRING"), root)
+    assert rows(refused) == [(None, "Lost", "x")]
+    want = [(f"top_100/raw/{d}/{m}_{d}.json", text) for d, m, text in docs if d]
+    assert rows(raw_store.read_raw(spark, root)) == sorted(want, key=repr)
+    assert rows(raw_store.read_raw(spark, root, [day])) == sorted(want[:-1], key=repr)
+    assert raw_store.read_raw(spark, f"{root}-absent").count() == 0
+
+
+def test_keys_that_name_no_stored_object_are_returned(spark):
+    root = new_run_dir(spark, "raw")
+    keys = [None, "elsewhere/a.json", "top_100/raw/../a.json", "top_100/raw//a.json", "top_100/raw/d/", "top_100/raw/d/a.json"]
+    refused = raw_store.write_objects(spark.createDataFrame([(k, "x") for k in keys], "object_key STRING, body STRING"), root)
+    assert rows(refused, "object_key") == sorted([(k,) for k in keys[:-1]], key=repr)
+    assert rows(raw_store.read_raw(spark, root)) == [("top_100/raw/d/a.json", "x")]
+
+
+def test_bodies_are_handed_on_in_batches_of_bounded_size(spark, monkeypatch):
+    root = new_run_dir(spark, "raw")
+    objects = [(f"top_100/raw/d/{i}.json", str(i) * 50) for i in range(40)]
+    raw_store.write_objects(spark.createDataFrame(objects, "object_key STRING, body STRING"), root)
+    monkeypatch.setattr(raw_store, "BATCH_BYTES", 120)
+    monkeypatch.setattr(raw_store, "BATCH_KEYS", 7)
+    assert rows(raw_store.read_raw(spark, root)) == sorted(objects, key=repr)
+
+
 def _merge_twice(spark, target, staging, location=None):
     incoming = spark.createDataFrame(
         [(10, "Ann "), (11, "ann"), (12, "Ann"), (13, "Café")], "artist_id BIGINT, artist_name STRING"

@@ -14,7 +14,6 @@ from chartwarehouse.functions import (
     country_from_key,
     date_from_key,
     day_text,
-    decode_file_path,
     market_is_valid,
     raw_object_key,
     run_date,
@@ -69,11 +68,6 @@ def test_market_validity_refuses_what_a_key_cannot_carry(spark):
     assert [r[0] for r in df.select(market_is_valid("m")).collect()] == [True, False, False, False]
 
 
-def test_decode_file_path_keeps_plus_signs(spark):
-    df = spark.createDataFrame([("file:/r/top_100/raw/d/a+b%20c%25_x.json",)], "p STRING")
-    assert df.select(decode_file_path("p")).first()[0] == "file:/r/top_100/raw/d/a+b c%_x.json"
-
-
 def test_day_text(spark):
     df = spark.createDataFrame([(dt.date(2025, 2, 3),)], "d DATE")
     assert df.select(day_text("d")).first()[0] == "2025-02-03"
