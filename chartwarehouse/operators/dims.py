@@ -58,16 +58,21 @@ def with_surrogate_key(df: DataFrame, natural_key: Sequence[str], id_col: str) -
 
 
 def new_members(candidates: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Candidates not stored yet, with new ids, in the dimension's column order."""
+    """Candidates not stored yet, with new ids, in the dimension's column order.
+
+    The stored members among the candidates are found first: few candidates
+    then go to the stored members, and a large dimension isn't shuffled.
+    """
     key = list(spec.key)
-    fresh = candidates.select(*key).join(stored.select(*key), key, "left_anti")
+    known = stored.select(*key).join(candidates.select(*key), key, "left_semi")
+    fresh = candidates.select(*key).join(known, key, "left_anti")
     return with_surrogate_key(fresh, key, dimension_id_column(spec))
 
 
 def id_collisions(new: DataFrame, stored: DataFrame, id_col: str) -> DataFrame:
     """Ids of new members that another new member or a stored member already uses."""
     twice = new.groupBy(id_col).count().where(F.col("count") > 1).select(id_col)
-    taken = new.select(id_col).join(stored.select(id_col), id_col, "left_semi")
+    taken = stored.select(id_col).join(new.select(id_col), id_col, "left_semi")
     return twice.unionByName(taken)
 
 

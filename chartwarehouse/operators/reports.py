@@ -14,20 +14,18 @@ from chartwarehouse.schemas import STAGED_ORDER
 def latest_document_versions(payloads: DataFrame) -> DataFrame:
     """Per object key, the version with the greatest ``landed_at`` (what the store holds now).
 
-    Versions equal in key and landing time are copies, so either serves.
+    Versions equal in key and landing time are copies, so either serves. Every
+    column is shuffled: parse documents first where their bodies aren't needed.
     """
-    latest = payloads.groupBy("object_key").agg(
-        F.max_by(F.struct("landed_at", "body"), "landed_at").alias("v")
-    )
-    return latest.select("object_key", "v.landed_at", "v.body")
+    rest = [c for c in payloads.columns if c != "object_key"]
+    latest = payloads.groupBy("object_key").agg(F.max_by(F.struct(*rest), "landed_at").alias("v"))
+    return latest.select("object_key", "v.*")
 
 
 def validate_documents(payloads: DataFrame) -> DataFrame:
     """Per distinct (object_key, landed_at): whether it can be loaded, and its track count."""
-    versions = payloads.dropDuplicates(["object_key", "landed_at"])
-    return parse_documents(versions.select("object_key", "landed_at", "body")).select(
-        "object_key", "landed_at", "loadable", "n_tracks", "reason"
-    )
+    checked = parse_documents(payloads.select("object_key", "landed_at", "body"))
+    return checked.drop("tracks").dropDuplicates(["object_key", "landed_at"])
 
 
 def duplicate_rank_report(rows: DataFrame) -> DataFrame:
@@ -122,10 +120,10 @@ def new_members_by_day(ods: DataFrame, artist: DataFrame, song: DataFrame, count
     )
 
 
-def missing_charts(requests: DataFrame, store: DataFrame) -> DataFrame:
+def missing_charts(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Requested (market, run_date) pairs whose object is absent or cannot be loaded.
 
-    ``store`` holds what the raw store has now: ``(object_key, body)``.
+    ``payloads`` holds the landed versions; the latest of each object counts.
     """
     wanted = (
         requests.where(F.col("market").isNotNull())
@@ -133,7 +131,7 @@ def missing_charts(requests: DataFrame, store: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("object_key", raw_object_key("run_date", "market"))
     )
-    checked = parse_documents(store.select("object_key", "body")).select("object_key", "loadable")
+    checked = latest_document_versions(validate_documents(payloads)).select("object_key", "loadable")
     joined = wanted.join(checked, "object_key", "left")
     reason = F.when(F.col("loadable").isNull(), F.lit("absent")).when(~F.col("loadable"), F.lit("unloadable"))
     return joined.select("market", "run_date", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -80,12 +80,11 @@ def reload_document_versions(wh: Warehouse, versions: DataFrame) -> None:
     Loading versions one after another, each inserting only absent keys, ends
     in the same table as one load where the earliest (landed_at, object_key,
     array position) row per key wins, so the versions load in one pass.
-    Identical repeated versions count once.
+    Identical repeated versions give identical rows, of which one loads.
     """
-    distinct_versions = versions.dropDuplicates(["object_key", "landed_at"])
     load_documents(
         wh,
-        distinct_versions.select("object_key", "landed_at", "body"),
+        versions.select("object_key", "landed_at", "body"),
         order_by=("landed_at", "object_key", "pos"),
         keep=("landed_at",),
     )

@@ -10,44 +10,45 @@ import os
 
 import pytest
 
-from chartwarehouse import jobs
+from chartwarehouse import jobs, jobs_sql
+from chartwarehouse.operators import reports
 
 from comparing import as_multiset
 
 CASES = {
-    "run_date": (jobs.run_date_job, jobs.RUN_DATE_SQL),
-    "raw_object_key": (jobs.raw_object_key_job, jobs.RAW_OBJECT_KEY_SQL),
-    "country_from_key": (jobs.country_from_key_job, jobs.COUNTRY_FROM_KEY_SQL),
-    "stamp_partition_columns": (jobs.stamp_partition_columns_job, jobs.STAMP_PARTITION_COLUMNS_SQL),
-    "filter_by_date": (jobs.filter_by_date_job, jobs.FILTER_BY_DATE_SQL),
-    "latest_document_versions": (jobs.latest_document_versions_job, jobs.LATEST_DOCUMENT_VERSIONS_SQL),
-    "validate_raw_documents": (jobs.validate_raw_documents_job, jobs.VALIDATE_RAW_DOCUMENTS_SQL),
-    "explode_tracks": (jobs.explode_tracks_job, jobs.EXPLODE_TRACKS_SQL),
-    "strict_int_cast": (jobs.strict_int_cast_job, jobs.STRICT_INT_CAST_SQL),
-    "project_track_fields": (jobs.project_track_fields_job, jobs.PROJECT_TRACK_FIELDS_SQL),
-    "raw_json_sink": (jobs.raw_json_sink_job, jobs.RAW_JSON_SINK_SQL),
-    "load_ods": (jobs.load_ods_job, jobs.LOAD_ODS_SQL),
-    "reload_replaced_documents": (jobs.reload_replaced_documents_job, jobs.RELOAD_REPLACED_DOCUMENTS_SQL),
-    "surrogate_keys": (jobs.surrogate_keys_job, jobs.SURROGATE_KEYS_SQL),
-    "load_marts": (jobs.load_marts_job, jobs.LOAD_MARTS_SQL),
-    "refresh_marts": (jobs.refresh_marts_job, jobs.REFRESH_MARTS_SQL),
-    "warehouse_table_io": (jobs.warehouse_table_io_job, jobs.WAREHOUSE_TABLE_IO_SQL),
-    "natural_key_lookup": (jobs.natural_key_lookup_job, jobs.NATURAL_KEY_LOOKUP_SQL),
-    "composite_key_lookup": (jobs.composite_key_lookup_job, jobs.COMPOSITE_KEY_LOOKUP_SQL),
-    "star_join": (jobs.star_join_job, jobs.STAR_JOIN_SQL),
-    "distinct_members": (jobs.distinct_members_job, jobs.DISTINCT_MEMBERS_SQL),
-    "avg_song_duration_by_country": (jobs.avg_song_duration_by_country_job, jobs.AVG_SONG_DURATION_BY_COUNTRY_SQL),
-    "artist_appearances_by_date": (jobs.artist_appearances_by_date_job, jobs.ARTIST_APPEARANCES_BY_DATE_SQL),
-    "duplicate_rank_report": (jobs.duplicate_rank_report_job, jobs.DUPLICATE_RANK_REPORT_SQL),
-    "orphan_fact_rows": (jobs.orphan_fact_rows_job, jobs.ORPHAN_FACT_ROWS_SQL),
-    "new_members_by_day": (jobs.new_members_by_day_job, jobs.NEW_MEMBERS_BY_DAY_SQL),
-    "missing_charts": (jobs.missing_charts_job, jobs.MISSING_CHARTS_SQL),
-    "shared_song_members": (jobs.shared_song_members_job, jobs.SHARED_SONG_MEMBERS_SQL),
-    "chart_churn": (jobs.chart_churn_job, jobs.CHART_CHURN_SQL),
-    "artist_name_variants": (jobs.artist_name_variants_job, jobs.ARTIST_NAME_VARIANTS_SQL),
-    "rank_movement": (jobs.rank_movement_job, jobs.RANK_MOVEMENT_SQL),
-    "late_documents": (jobs.late_documents_job, jobs.LATE_DOCUMENTS_SQL),
-    "artist_reach": (jobs.artist_reach_job, jobs.ARTIST_REACH_SQL),
+    "run_date": (jobs.run_date_job, jobs_sql.RUN_DATE_SQL),
+    "raw_object_key": (jobs.raw_object_key_job, jobs_sql.RAW_OBJECT_KEY_SQL),
+    "country_from_key": (jobs.country_from_key_job, jobs_sql.COUNTRY_FROM_KEY_SQL),
+    "stamp_partition_columns": (jobs.stamp_partition_columns_job, jobs_sql.STAMP_PARTITION_COLUMNS_SQL),
+    "filter_by_date": (jobs.filter_by_date_job, jobs_sql.FILTER_BY_DATE_SQL),
+    "latest_document_versions": (jobs.latest_document_versions_job, jobs_sql.LATEST_DOCUMENT_VERSIONS_SQL),
+    "validate_raw_documents": (jobs.validate_raw_documents_job, jobs_sql.VALIDATE_RAW_DOCUMENTS_SQL),
+    "explode_tracks": (jobs.explode_tracks_job, jobs_sql.EXPLODE_TRACKS_SQL),
+    "strict_int_cast": (jobs.strict_int_cast_job, jobs_sql.STRICT_INT_CAST_SQL),
+    "project_track_fields": (jobs.project_track_fields_job, jobs_sql.PROJECT_TRACK_FIELDS_SQL),
+    "raw_json_sink": (jobs.raw_json_sink_job, jobs_sql.RAW_JSON_SINK_SQL),
+    "load_ods": (jobs.load_ods_job, jobs_sql.LOAD_ODS_SQL),
+    "reload_replaced_documents": (jobs.reload_replaced_documents_job, jobs_sql.RELOAD_REPLACED_DOCUMENTS_SQL),
+    "surrogate_keys": (jobs.surrogate_keys_job, jobs_sql.SURROGATE_KEYS_SQL),
+    "load_marts": (jobs.load_marts_job, jobs_sql.LOAD_MARTS_SQL),
+    "refresh_marts": (jobs.refresh_marts_job, jobs_sql.REFRESH_MARTS_SQL),
+    "warehouse_table_io": (jobs.warehouse_table_io_job, jobs_sql.WAREHOUSE_TABLE_IO_SQL),
+    "natural_key_lookup": (jobs.natural_key_lookup_job, jobs_sql.NATURAL_KEY_LOOKUP_SQL),
+    "composite_key_lookup": (jobs.composite_key_lookup_job, jobs_sql.COMPOSITE_KEY_LOOKUP_SQL),
+    "star_join": (jobs.star_join_job, jobs_sql.STAR_JOIN_SQL),
+    "distinct_members": (jobs.distinct_members_job, jobs_sql.DISTINCT_MEMBERS_SQL),
+    "avg_song_duration_by_country": (jobs.avg_song_duration_by_country_job, jobs_sql.AVG_SONG_DURATION_BY_COUNTRY_SQL),
+    "artist_appearances_by_date": (jobs.artist_appearances_by_date_job, jobs_sql.ARTIST_APPEARANCES_BY_DATE_SQL),
+    "duplicate_rank_report": (jobs.duplicate_rank_report_job, jobs_sql.DUPLICATE_RANK_REPORT_SQL),
+    "orphan_fact_rows": (jobs.orphan_fact_rows_job, jobs_sql.ORPHAN_FACT_ROWS_SQL),
+    "new_members_by_day": (jobs.new_members_by_day_job, jobs_sql.NEW_MEMBERS_BY_DAY_SQL),
+    "missing_charts": (jobs.missing_charts_job, jobs_sql.MISSING_CHARTS_SQL),
+    "shared_song_members": (jobs.shared_song_members_job, jobs_sql.SHARED_SONG_MEMBERS_SQL),
+    "chart_churn": (jobs.chart_churn_job, jobs_sql.CHART_CHURN_SQL),
+    "artist_name_variants": (jobs.artist_name_variants_job, jobs_sql.ARTIST_NAME_VARIANTS_SQL),
+    "rank_movement": (jobs.rank_movement_job, jobs_sql.RANK_MOVEMENT_SQL),
+    "late_documents": (jobs.late_documents_job, jobs_sql.LATE_DOCUMENTS_SQL),
+    "artist_reach": (jobs.artist_reach_job, jobs_sql.ARTIST_REACH_SQL),
 }
 
 
@@ -59,3 +60,13 @@ def test_job_matches_its_statement(spark, duck, data_dir, folder, name):
     got = job(spark, tables).collect()
     want = duck(tables).execute(sql).fetchall()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_bodies_are_parsed_before_any_shuffle(spark, data_dir, capsys):
+    payloads = jobs.table(spark, f"{data_dir}/sf0.001", "chart_payloads")
+    requests = jobs.table(spark, f"{data_dir}/sf0.001", "chart_requests")
+    for report in (reports.validate_documents(payloads), reports.missing_charts(requests, payloads)):
+        report.explain("formatted")
+        parts = capsys.readouterr().out.split("\n\n")
+        exchanges = [part for part in parts if ") Exchange" in part.split("\n")[0]]
+        assert exchanges and not any("body" in part for part in exchanges)

@@ -16,6 +16,7 @@ from chartwarehouse.operators import dims
 from chartwarehouse.operators.inserts import absent_keys, first_per_key, insert_if_absent
 from chartwarehouse.operators.lookups import fact_rows_from_ods, lookup_id
 from chartwarehouse.schemas import DIM_ARTIST, DIM_COUNTRY, DIM_SONG
+from chartwarehouse.session import new_run_dir
 
 from comparing import rows
 
@@ -293,3 +294,24 @@ def test_artist_reach_counts_markets_without_expanding_rows(spark, capsys):
     # a distinct count would copy every row once per aggregate group (an Expand)
     assert "Expand" not in plan
     assert "partial_count" in plan
+
+
+def test_few_new_members_leave_a_large_dimension_unshuffled(spark, capsys):
+    path = new_run_dir(spark, "artists")
+    spark.range(300_000).selectExpr("id artist_id", "concat('artist ', id) artist_name").write.parquet(path)
+    few = spark.createDataFrame([("artist 7",), ("Somebody new",)], "artist_name STRING").persist()
+    few.count()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        new = dims.new_members(few, spark.read.parquet(path), DIM_ARTIST)
+        assert rows(new, "artist_name") == [("Somebody new",)]
+        new.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        few.unpersist()
+    plan = capsys.readouterr().out
+    scan = plan.index("FileScan parquet")
+    above = plan[:scan]
+    assert above.rindex("BroadcastHashJoin") > above.rindex("Exchange hashpartitioning")
+    assert "LeftSemi, BuildRight" in above
