@@ -334,6 +334,11 @@ def artist_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.artist_reach(table(spark, tables_dir, "chart_facts"), table(spark, tables_dir, "artist_dim"))
 
 
+def chart_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of each song on each market's chart, from the staged rows."""
+    return reports.chart_runs(operational_rows(table(spark, tables_dir, "chart_rows")))
+
+
 def artist_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist members, stored and new from the staged rows, that are spelling variants of each other."""
     rows = table(spark, tables_dir, "chart_rows")

@@ -338,3 +338,17 @@ SELECT f.date, f.artist_id, a.artist_name, count(DISTINCT f.country_id) AS n_mar
 FROM chart_facts f LEFT JOIN artist_dim a ON a.artist_id = f.artist_id
 GROUP BY f.date, f.artist_id, a.artist_name
 """
+
+CHART_RUNS_SQL = f"""
+WITH days AS (SELECT country, song_name, duration_sec, source_date, min(song_rank) AS r
+              FROM ({OPERATIONAL_ROWS_SQL}) WHERE song_name IS NOT NULL GROUP BY ALL),
+starts AS (SELECT d.*, NOT EXISTS (SELECT 1 FROM days p WHERE p.country = d.country AND p.song_name = d.song_name
+                                   AND p.duration_sec IS NOT DISTINCT FROM d.duration_sec
+                                   AND p.source_date = d.source_date - 1) AS starts FROM days d),
+runs AS (SELECT *, sum(starts::INT) OVER (PARTITION BY country, song_name, duration_sec ORDER BY source_date) AS run
+         FROM starts),
+peaks AS (SELECT *, min(r) OVER (PARTITION BY country, song_name, duration_sec, run) AS peak FROM runs)
+SELECT country, song_name, duration_sec, min(source_date) AS first_date, max(source_date) AS last_date,
+       count(*) AS days, min(r) AS peak_rank, count(*) FILTER (WHERE r = peak) AS peak_days
+FROM peaks GROUP BY country, song_name, duration_sec, run
+"""

@@ -333,3 +333,33 @@ def artist_reach(fact: DataFrame, artist: DataFrame) -> DataFrame:
     )
     out = per_artist.join(artist.select("artist_id", "artist_name"), "artist_id", "left")
     return out.select("date", "artist_id", "artist_name", "n_markets", "entries", "best_rank", "total_listeners")
+
+
+def chart_runs(ods: DataFrame) -> DataFrame:
+    """Each song's unbroken runs of days on each market's chart.
+
+    A song is a title and duration, whoever performs it; a day on which it holds
+    several ranks counts once, with the best. The rows are shuffled once, by
+    market and song, which serves the days, the window and the runs: subtracting
+    its position from each date gives one value for all days of a run.
+    """
+    song = ["country", "song_name", "duration_sec"]
+    named = ods.where(F.col("song_name").isNotNull() & F.col("source_date").isNotNull())
+    days = (
+        named.select(*song, "source_date", "song_rank")
+        .repartition(*song)
+        .groupBy(*song, "source_date")
+        .agg(F.min("song_rank").alias("best_rank"))
+    )
+    position = F.row_number().over(Window.partitionBy(*song).orderBy("source_date"))
+    runs = days.withColumn("run", F.date_sub("source_date", position))
+    per_rank = runs.groupBy(*song, "run", "best_rank").agg(
+        F.min("source_date").alias("first_date"), F.max("source_date").alias("last_date"), F.count(F.lit(1)).alias("days")
+    )
+    return per_rank.groupBy(*song, "run").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("days").alias("days"),
+        F.min("best_rank").alias("peak_rank"),
+        F.min_by("days", "best_rank").alias("peak_days"),
+    ).drop("run")

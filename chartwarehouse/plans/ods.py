@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartwarehouse.functions import date_from_key
 from chartwarehouse.operators.flatten import flatten_loadable, parse_documents, unloadable_documents
 from chartwarehouse.operators.inserts import insert_if_absent
 from chartwarehouse.schemas import ODS_DAILY_DATA, QUARANTINE_DOCUMENTS, STAGED_ORDER
-from chartwarehouse.sources.raw_store import read_raw
+from chartwarehouse.sources.raw_store import list_raw, read_raw
 from chartwarehouse.sources.tables import Warehouse
 
 
@@ -88,3 +89,36 @@ def reload_document_versions(wh: Warehouse, versions: DataFrame) -> None:
         order_by=("landed_at", "object_key", "pos"),
         keep=("landed_at",),
     )
+
+
+def day_fingerprints(wh: Warehouse, dates: Sequence[date] | None = None) -> dict[date, tuple]:
+    """Per chart date of the operational table, its number of rows and the sum of their hashes."""
+    columns = ODS_DAILY_DATA.columns
+    days = stored_for_dates(wh, ODS_DAILY_DATA.name, "source_date", dates).groupBy("source_date").agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    )
+    return {day: (n, hashes) for day, n, hashes in days.collect()}
+
+
+def load_ods_by_date(spark: SparkSession, raw_root: str, wh: Warehouse) -> DataFrame:
+    """Load the raw store one chart date at a time, oldest first, and tell what each load did.
+
+    Per date: its objects, those that cannot be loaded, the rows added and the
+    rows of the whole table right after. Fails if a load changed rows of another
+    date. Only figures per date reach the driver, so they are bounded by the calendar.
+    """
+    day = date_from_key("object_key")
+    objects = list_raw(spark, raw_root).groupBy(day.alias("day")).count().where("day is not null").collect()
+    expected, log = day_fingerprints(wh), []
+    for chart_date, documents in sorted(objects):
+        load_ods_from_raw(spark, raw_root, wh, [chart_date])
+        unloadable = wh.read(QUARANTINE_DOCUMENTS.name).where(day == F.lit(chart_date)).count()
+        before, _ = expected.get(chart_date, (0, None))
+        expected |= day_fingerprints(wh, [chart_date])
+        after, _ = expected.get(chart_date, (0, None))
+        log.append((chart_date, documents, unloadable, after - before, wh.read(ODS_DAILY_DATA.name).count()))
+    if day_fingerprints(wh) != expected:
+        raise RuntimeError("the load of one date changed rows of another")
+    return spark.createDataFrame(
+        log, "source_date DATE, documents BIGINT, unloadable BIGINT, rows_added BIGINT, table_rows BIGINT"
+    )
