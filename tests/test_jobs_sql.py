@@ -49,6 +49,7 @@ CASES = {
     "rank_movement": (jobs.rank_movement_job, jobs_sql.RANK_MOVEMENT_SQL),
     "late_documents": (jobs.late_documents_job, jobs_sql.LATE_DOCUMENTS_SQL),
     "artist_reach": (jobs.artist_reach_job, jobs_sql.ARTIST_REACH_SQL),
+    "chart_runs": (jobs.chart_runs_job, jobs_sql.CHART_RUNS_SQL),
 }
 
 
