@@ -16,6 +16,9 @@ document has a passage whose set of five-word shingles is similar enough.
    that a third of all documents share gives one pair for each of them.
 4. The overlaps of two documents are joined to one area in each. The areas' words,
    as 16-bit codes, are compared exactly.
+5. Overlaps that are in no passage found so far may resemble others with the same signature.
+   Among these, each is compared with the earlier ones that resemble none before
+   them. An index of their shingles names the few that can be similar enough.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -49,7 +52,8 @@ _REACH = 2 * _RUN + SHINGLE
 _COMMON = 2 * SIMILARITY / (1 + SIMILARITY)
 _ODD = np.random.default_rng(5).integers(1 << 62, size=2 * SIGNATURES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_BOX = "a bigint, b bigint, a_begin int, a_end int, b_begin int, b_end int"
+#: An overlap in document ``a`` and the one in ``b`` that it is paired with.
+_MATCH = "signature bigint, a bigint, b bigint, a_at int, a_until int, b_at int"
 
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,12 +68,15 @@ def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(signature, text, first shingle)`` of every overlap of two compact windows."""
+def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(signature, text, first shingle, last run)`` of every overlap of two compact windows.
+
+    The runs of ``WORDS`` words that begin from the first shingle to the last run have the signature.
+    """
     words = hash_words(texts)
     shingles, counts = hash_runs(words.hashes, words.counts, SHINGLE)
     if len(shingles) < _RUN:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3))
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(shingles)) - np.repeat(np.cumsum(counts) - counts, counts)
     whole = text[: len(text) - _RUN + 1] == text[_RUN - 1 :]
@@ -87,98 +94,139 @@ def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if len(again):
             begins = np.flatnonzero(np.append(True, again[1:] != again[:-1]))
             nth = np.arange(len(again)) - np.repeat(begins, np.diff(np.append(begins, len(again)))) + 1
+            lasts = np.append(lasts, np.repeat(lasts, (lasts - 1) // _RUN) - nth * _RUN)
             again = again + nth * _RUN
+            lasts = lasts[np.append(np.ones(len(at), bool), whole[again])]
             at = np.append(at, again[whole[again]])
-        found.append((both[at], text[at], place[at]))
+        found.append((both[at], text[at], place[at], place[at] + np.minimum(lasts, _RUN) - 1))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _boxes(a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray) -> list[np.ndarray]:
-    """One area of words in each document for every pair of documents; ``a`` is the higher id."""
-    turn = a < b
-    a, b, a_at, b_at = np.where(turn, b, a), np.where(turn, a, b), np.where(turn, b_at, a_at), np.where(turn, a_at, b_at)
-    keep = a != b
-    a, b, a_at, b_at = a[keep], b[keep], a_at[keep], b_at[keep]
-    order = np.lexsort((b, a))
-    a, b, a_at, b_at = a[order], b[order], a_at[order], b_at[order]
-    begins = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))) if len(a) else np.empty(0, np.int64)
-    if not len(begins):
-        return [a, b, a_at, a_at, b_at, b_at]
-    low, high = np.minimum.reduceat, np.maximum.reduceat
-    return [
-        a[begins],
-        b[begins],
-        low(a_at, begins),
-        high(a_at, begins) + _REACH,
-        low(b_at, begins),
-        high(b_at, begins) + _REACH,
-    ]
-
-
 def _overlaps(documents: DataFrame) -> DataFrame:
-    """Signatures that are first in their batch, with the areas of those that repeat in it as ``box``."""
+    """Signatures that are first in their batch; the others have the first one as ``pair``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        box_type = pa.struct([(name, pa.int64() if name in "ab" else pa.int32()) for name in names])
+        kind = pa.struct([("signature", pa.int64()), ("b", pa.int64()), ("b_at", pa.int32())])
         for batch in batches:
             ids = batch.column(0).to_numpy()
             parts = []
             for begin in range(0, batch.num_rows, ROWS):
-                keys, text, at = signatures(batch.column(1).slice(begin, ROWS))
-                parts.append((keys, ids[text + begin], at.astype(np.int32)))
+                keys, text, at, until = signatures(batch.column(1).slice(begin, ROWS))
+                parts.append((keys, ids[text + begin], at.astype(np.int32), until.astype(np.int32)))
             if not parts:
                 continue
-            keys, docs, at = (np.concatenate(column) for column in zip(*parts))
+            keys, docs, at, until = (np.concatenate(column) for column in zip(*parts))
             del parts
             order = np.lexsort((at, docs, keys))
-            keys, docs, at = keys[order], docs[order], at[order]
-            first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-            begins = np.flatnonzero(first)
-            hub = begins[np.cumsum(first) - 1] if len(keys) else begins
-            boxes = _boxes(docs[~first], docs[hub[~first]], at[~first], at[hub[~first]])
-            n, m = len(begins), len(boxes[0])
-            made = pa.StructArray.from_arrays(
-                [pa.array(column, field.type) for column, field in zip(boxes, box_type)], fields=list(box_type)
+            keys, docs, at, until = keys[order], docs[order], at[order], until[order]
+            first, hub = _firsts(keys)
+            pairs = [keys.view(np.int64), docs[hub], at[hub]]
+            pairs = pa.StructArray.from_arrays(
+                [pa.array(column, field.type) for column, field in zip(pairs, kind)], fields=list(kind), mask=pa.array(first)
             )
-            columns = [
-                pa.array(np.append(keys[first].view(np.int64), boxes[0] * 31 + boxes[1])),
-                pa.array(np.append(docs[first], boxes[0])),
-                pa.array(np.append(at[first], np.zeros(m, np.int32))),
-                pa.concat_arrays([pa.nulls(n, box_type), made]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["signature", "doc_id", "at", "box"])
+            # Paired ones need no partner, so they spread over all tasks.
+            spread = np.where(first, keys, keys + docs.view(np.uint64) * _ODD[0])
+            columns = [pa.array(spread.view(np.int64)), pa.array(docs), pa.array(at), pa.array(until), pairs]
+            yield pa.RecordBatch.from_arrays(columns, names=["signature", "doc_id", "at", "until", "pair"])
 
-    names = [field.split()[0] for field in _BOX.split(", ")]
-    return documents.mapInArrow(run, f"signature bigint, doc_id bigint, at int, box struct<{_BOX.replace(' ', ':').replace(',:', ',')}>")
+    return documents.mapInArrow(
+        run, "signature bigint, doc_id bigint, at int, until int, pair struct<signature:bigint,b:bigint,b_at:int>"
+    )
 
 
-def _areas(overlaps: DataFrame) -> DataFrame:
-    """Pairs of documents that share signatures, with one area of words in each."""
+def _firsts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some sorted keys are the first of their kind, and the place of each one's first."""
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    return first, np.flatnonzero(first)[np.cumsum(first) - 1] if len(keys) else np.empty(0, np.int64)
+
+
+def _matches(overlaps: DataFrame) -> DataFrame:
+    """Every overlap whose signature an earlier one has, with the lowest of those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            boxes = batch.column(3)
-            ready = pa.RecordBatch.from_struct_array(boxes.filter(boxes.is_valid()))
-            yield ready
-            keys, docs, at = (column.filter(boxes.is_null()).to_numpy() for column in batch.columns[:3])
+            pairs = batch.column(4)
+            ready = batch.filter(pairs.is_valid())
+            signature, b, b_at = ready.column(4).flatten()
+            columns = [signature, ready.column(1), b, ready.column(2), ready.column(3), b_at]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            keys, docs, at, until = (column.filter(pairs.is_null()).to_numpy() for column in batch.columns[:4])
             if not len(keys):
                 continue
             if last:
-                keys, docs, at = (np.insert(column, 0, value) for column, value in zip((keys, docs, at), last))
-            first = np.append(True, keys[1:] != keys[:-1])
-            hub = np.flatnonzero(first)[np.cumsum(first) - 1]
-            last = keys[-1], docs[hub[-1]], at[hub[-1]]
-            found = _boxes(docs[~first], docs[hub[~first]], at[~first], at[hub[~first]])
-            columns = [pa.array(column, field.type) for column, field in zip(found, ready.schema)]
-            yield pa.RecordBatch.from_arrays(columns, schema=ready.schema)
+                keys, docs, at, until = (np.insert(column, 0, value) for column, value in zip((keys, docs, at, until), last))
+            first, hub = _firsts(keys)
+            last = keys[-1], docs[hub[-1]], at[hub[-1]], until[hub[-1]]
+            columns = [column[~first] for column in (keys, docs, docs[hub], at, until, at[hub])]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
 
+    names = [field.split()[0] for field in _MATCH.split(", ")]
     ordered = overlaps.repartition("signature").sortWithinPartitions("signature", "doc_id", "at")
-    return (
-        ordered.mapInArrow(run, _BOX)
-        .groupBy("a", "b")
-        .agg(*(getattr(F, "min" if name.endswith("begin") else "max")(name).alias(name) for name in ("a_begin", "a_end", "b_begin", "b_end")))
-    )
+    return ordered.mapInArrow(run, _MATCH)
+
+
+def _areas(matches: DataFrame) -> DataFrame:
+    """Pairs of documents that share signatures, with one area of words in each."""
+    edges = [f(f"{side}_at").alias(f"{side}_{edge}") for side in "ab" for edge, f in (("begin", F.min), ("last", F.max))]
+    areas = matches.where("a <> b").groupBy("a", "b").agg(*edges)
+    return areas.select("a", "b", "a_begin", "b_begin", *((F.col(f"{side}_last") + _REACH).alias(f"{side}_end") for side in "ab"))
+
+
+def _unlike_first(matches: DataFrame, found: DataFrame) -> DataFrame:
+    """``(signature, doc_id, at)`` of overlaps outside the passages found, and of those that they were paired with.
+
+    Signatures with one pair alone are left out: there is nothing else to compare.
+    """
+    none = F.lit(None).cast("int")
+    spans = found.select(F.lit(None).cast("bigint").alias("signature"), "a", none.alias("a_at"), F.col("begin").alias("a_until"), "end")
+    rows = matches.select("signature", "a", "a_at", "a_until", none.alias("end")).unionByName(spans.distinct())
+    reached = F.max("end").over(Window.partitionBy("a").orderBy("a_until"))
+    rows = rows.withColumn("reached", F.coalesce(reached, F.lit(0))).where(F.col("a_at") + WORDS > F.col("reached"))
+    alone = stored(rows.select("signature", F.col("a").alias("doc_id"), F.col("a_at").alias("at")), "unlike")
+    firsts = matches.select("signature", F.col("b").alias("doc_id"), F.col("b_at").alias("at")).distinct()
+    members = alone.unionByName(firsts.join(alone.select("signature").distinct(), "signature", "left_semi")).distinct()
+    several = members.groupBy("signature").agg(F.count("*").alias("n")).where("n > 2")
+    return members.join(several, "signature", "left_semi")
+
+
+def _regrouped(members: DataFrame, codes: DataFrame) -> DataFrame:
+    """Pairs of overlaps with equal signatures and similar words, like those of :func:`_matches`.
+
+    Each is paired with an earlier one that resembles none before it.
+    """
+    words = F.substring("codes", F.col("at") * 2 + 1, F.lit(_REACH * 2))
+    rows = members.join(codes, "doc_id").select("signature", "doc_id", "at", words.alias("codes"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, leaders, index = None, [], {}
+        for batch in batches:
+            found = []
+            for key, doc, at, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if key != last:
+                    last, leaders, index = key, [], {}
+                own = np.frombuffer(data, "<u2")
+                runs = hash_runs(own.astype(np.uint64) + np.uint64(1), np.array([len(own)]), SHINGLE)[0].tolist()
+                mine = set(runs)
+                # A passage has at least so many different shingles, and a similar one most of them.
+                need = max(int(np.ceil(SIMILARITY * (_RUN - len(runs) + len(mine)))), 1)
+                rare = sorted(mine, key=lambda x: len(index.get(x, ())))[: max(len(mine) - need + 1, 0)]
+                for i in sorted({i for x in rare for i in index.get(x, ())}):
+                    other, other_at, theirs, other_words = leaders[i]
+                    if len(mine & theirs) >= need and common_passages(own, other_words):
+                        if other != doc:
+                            found.append((key, doc, other, at, at, other_at))
+                        break
+                else:
+                    for x in mine:
+                        index.setdefault(x, []).append(len(leaders))
+                    leaders.append((doc, at, mine, own))
+            columns = zip(*found) if found else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
+
+    names = [field.split()[0] for field in _MATCH.split(", ")]
+    kinds = [pa.int64()] * 3 + [pa.int32()] * 3
+    return rows.repartition("signature").sortWithinPartitions("signature", "doc_id", "at").mapInArrow(run, _MATCH)
 
 
 def _codes(documents: DataFrame) -> DataFrame:
@@ -242,20 +290,8 @@ def common_passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, i
     return found
 
 
-def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages that an earlier document has too.
-
-    Returns ``(doc_id, begin, end, other_doc_id, other_begin, other_end, similarity)``:
-    the words ``[begin, end)`` of a document repeat those of another with a lower
-    id. Words are runs of anything but ASCII white space, A-Z counting as a-z. Null,
-    empty and short texts have no passages. Documents with the same id count as
-    one, and repeats within a document are not looked for. A passage in many
-    documents is compared with the lowest ones that share its signatures, not with all.
-    """
-    documents = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    documents = documents.where("doc_id is not null")
-    areas = stored(_areas(_overlaps(documents)), "areas")
-    codes = _codes(documents)
+def _compared(areas: DataFrame, codes: DataFrame) -> DataFrame:
+    """The passages that the areas of two documents share."""
     for side in "ab":
         begin, end = F.col(f"{side}_begin"), F.col(f"{side}_end")
         areas = areas.join(codes.withColumnRenamed("doc_id", side), side).withColumn(
@@ -272,11 +308,35 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 7, kinds)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = f"{id_col} bigint, begin int, end int, other_{id_col} bigint, other_begin int, other_end int, similarity double"
+    schema = "a bigint, begin int, end int, b bigint, other_begin int, other_end int, similarity double"
     names = [field.split()[0] for field in schema.split(", ")]
     return areas.select("a", "b", "a_begin", "b_begin", "a_codes", "b_codes").mapInArrow(run, schema)
 
 
+def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages that an earlier document has too.
+
+    Returns ``(doc_id, begin, end, other_doc_id, other_begin, other_end, similarity)``:
+    the words ``[begin, end)`` of a document repeat those of another with a lower
+    id. Words are runs of anything but ASCII white space, A-Z counting as a-z. Null,
+    empty and short texts have no passages. Documents with the same id count as
+    one, and repeats within a document are not looked for. A passage in many
+    documents is compared with the lowest ones that share its signatures and, if it
+    is unlike those, with the next that are unlike them too, but not with all.
+    """
+    documents = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    documents = documents.where("doc_id is not null")
+    codes = _codes(documents)
+    matches = stored(_matches(_overlaps(documents)), "matches")
+    found = stored(_compared(_areas(matches), codes), "passages")
+    more = stored(_regrouped(_unlike_first(matches, found), codes), "regrouped")
+    # A pair that gained overlaps is compared anew, over all of them.
+    pairs = more.select("a", "b").distinct()
+    again = _compared(_areas(matches.join(pairs, ["a", "b"], "left_semi").unionByName(more)), codes)
+    found = found.join(pairs, ["a", "b"], "left_anti").select(again.columns).unionByName(again)
+    return found.withColumnsRenamed({"a": id_col, "b": f"other_{id_col}"})
+
+
 def without_repeats(documents: DataFrame, cut_col: str = "_cut") -> DataFrame:
     """The documents without the passages that repeat an earlier document's.
 

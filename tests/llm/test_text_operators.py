@@ -99,6 +99,18 @@ def test_repeated_passages_are_found_and_cut(documents, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_copies_are_found_though_the_first_with_their_signature_is_unlike_them(spark):
+    # Made-up form letters: the same words but for one in twelve, filled in anew for each of 30 forms.
+    draw = random.Random(11)
+    form = [draw.choice(LEXICON) + str(i) for i in range(60)]
+    filled = [" ".join(f"{word}{n}" if i % 12 == 6 else word for i, word in enumerate(form)) for n in range(30)]
+    texts = [f"{prose(40)} {filled[i % 30]} {prose(40)}" for i in range(90)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    rows = passages.repeated_passages(documents).collect()
+    covered = {row.doc_id for row in rows if row.begin <= 45 and row.end >= 95}
+    assert set(range(30, 90)) <= covered
+
+
 def test_benchmark_windows_are_found_exactly(spark, documents, nothing):
     own = words(TEXTS[9])
     items = [("a", " ".join(own[40:55])), ("b", " ".join(own[50:52])), ("c", None), ("d", "not there at all"), ("a", "")]
