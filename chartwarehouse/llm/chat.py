@@ -7,9 +7,10 @@ A conversation becomes one text::
     <|im_start|>assistant
     Hi!<|im_end|>
 
-A small deterministic parser reads the turns back. Where they differ from the
-source, because a text holds control strings itself, the conversation is
-formatted again with its control strings escaped, which the parser undoes. The
+A small deterministic parser reads the turns back and rejects control strings
+inside them. Where the turns differ from the source, because a text or role holds
+control strings itself, the conversation is formatted again with its control
+strings escaped, which the parser undoes. The
 escape puts a backslash behind the first character of a control string, and one
 more if there are some already, so any text comes back unchanged.
 
@@ -27,6 +28,7 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 CONTROL = (OPEN, CLOSE, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
 _REST = "|".join(f"\\Q{mark[1:]}\\E" for mark in CONTROL)
+_RAW = "|".join(f"\\Q{mark}\\E" for mark in CONTROL)
 
 
 def escape(text: Column) -> Column:
@@ -69,15 +71,21 @@ def joined(segments: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a formatted text: an array of ``(role, text)``."""
+    """The turns of a formatted text: an array of ``(role, text)``.
+
+    A role or text with a control string that is not escaped is null, and so is a text without its end mark.
+    """
     blocks = F.filter(F.split(formatted, f"\\Q{OPEN}\\E", -1), lambda _, i: i > 0)
 
+    def read(part: Column) -> Column:
+        return F.when(~part.rlike(_RAW), unescape(part))
+
     def turn(block: Column) -> Column:
         body = F.substr(block, F.instr(block, "\n") + 1)
         text = F.left(body, F.greatest(F.char_length(body) - len(CLOSE) - 1, F.lit(0)))
         return F.struct(
-            _read_role(F.substring_index(block, "\n", 1)).alias("role"),
-            unescape(text).alias("text"),
+            read(_read_role(F.substring_index(block, "\n", 1))).alias("role"),
+            F.when(body.endswith(f"{CLOSE}\n"), read(text)).alias("text"),
         )
 
     return F.transform(blocks, turn)
@@ -104,8 +112,8 @@ def format_conversations(
         F.coalesce(F.col(role_col), blank).alias("role"),
         F.coalesce(F.col(text_col), blank).alias("text"),
     )
-    turn = lambda x, text: F.struct(x["role"].alias("role"), text(x["text"]).alias("text"))
-    source = F.transform(F.sort_array(F.collect_list(message)), lambda x: turn(x, lambda text: text))
+    turn = lambda x, form: F.struct(form(x["role"]).alias("role"), form(x["text"]).alias("text"))
+    source = F.transform(F.sort_array(F.collect_list(message)), lambda x: turn(x, lambda part: part))
     rows = messages.groupBy(F.col(id_col).alias("id")).agg(source.alias("source"))
     rows = rows.withColumn("plain", render(F.col("source")))
     same = parse(joined(F.col("plain"))) == F.col("source")

@@ -186,6 +186,19 @@ def test_conversations_read_back_unchanged(spark):
     assert found == {1: [(role, text or "") for _, _, role, text in rows[:-1]], 2: [("", "")]}
 
 
+def test_no_control_string_of_a_text_or_role_is_left_as_it_is(spark):
+    # Made-up turns, each with one control string in its text or role.
+    rows = [(i, "user", f"a {mark} b") for i, mark in enumerate(chat.CONTROL)]
+    rows += [(100 + i, f"x{mark}", "hi") for i, mark in enumerate(chat.CONTROL)]
+    messages = spark.createDataFrame([(i, 0, role, text) for i, role, text in rows], "conv_id int, turn int, role string, text string")
+    formatted = chat.format_conversations(messages).withColumn("turns", chat.parse(F.col("formatted")))
+    found = {row.conv_id: row for row in formatted.collect()}
+    for i, role, text in rows:
+        assert [tuple(turn) for turn in found[i].turns] == [(role, text)]
+        inner = found[i].formatted.removeprefix(chat.OPEN).removesuffix(f"{chat.CLOSE}\n")
+        assert not any(mark in inner for mark in chat.CONTROL)
+
+
 def test_good_texts_are_told_from_bad_ones_that_were_held_out(spark):
     texts = [prose(60) if i % 2 else " ".join([DRAW.choice(LEXICON)] * 60) for i in range(200)] + [None, ""]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
