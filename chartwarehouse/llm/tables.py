@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from chartwarehouse.session import new_run_dir
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a new shared folder and read them back.
 
     Later steps then start from files that outlive any executor, and nothing
-    upstream runs twice.
+    upstream runs twice. ``compression`` is the session's if none is given.
     """
     path = new_run_dir(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,10 +5,11 @@ Payloads travel as a chunked record table: one row for each piece of
 carried from piece to piece, and archives are written and read as streams,
 so no task ever holds a whole payload in Python.
 
-1. The pieces of each record pass a running SHA-1 in the task that read it.
-2. Records with equal payloads are grouped by digest; the one with the smallest
-   id keeps the payload, the others become ``revisit`` records that refer to it.
-3. One shuffle by record id brings each record's header row and pieces together
+1. Each page gets a record id of its own, whatever its page id, and is stored with it.
+2. The pieces of each record pass a running SHA-1 in the task that read it.
+3. Records with equal payloads are grouped by digest; the one with the smallest
+   page id keeps the payload, the others become ``revisit`` records that refer to it.
+4. One shuffle by record id brings each record's header row and pieces together
    in order, and every task streams them into its own ``.warc.gz`` files.
 
 Every attempt of a task writes files of its own, and the returned list names
@@ -47,17 +48,17 @@ _CHUNKS = (
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def payload_chunks(records: DataFrame, id_col: str, payload_col: str) -> DataFrame:
-    """``(record_id, chunk_no, data)``: the payloads in pieces, each record's together and in order.
+def payload_chunks(records: DataFrame, id_col: str, payload_col: str, *keep: str) -> DataFrame:
+    """``(record_id, *keep, chunk_no, data)``: the payloads in pieces, each record's together and in order.
 
     Texts are taken as UTF-8. A null or empty payload is one empty piece.
     """
     data = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = records.select(F.col(id_col).alias("record_id"), data.alias("payload"))
+    rows = records.select(F.col(id_col).alias("record_id"), *keep, data.alias("payload"))
     last = F.greatest(F.ceil(F.octet_length("payload") / CHUNK) - 1, F.lit(0)).cast("int")
-    rows = rows.select("record_id", "payload", F.explode(F.sequence(F.lit(0), last)).alias("chunk_no"))
+    rows = rows.select("record_id", *keep, "payload", F.explode(F.sequence(F.lit(0), last)).alias("chunk_no"))
     piece = F.substring("payload", F.col("chunk_no") * CHUNK + 1, F.lit(CHUNK))
-    return rows.select("record_id", "chunk_no", piece.alias("data"))
+    return rows.select("record_id", *keep, "chunk_no", piece.alias("data"))
 
 
 def chunk_digests(chunks: DataFrame, *keep: str) -> DataFrame:
@@ -100,15 +101,16 @@ def chunk_digests(chunks: DataFrame, *keep: str) -> DataFrame:
 
 
 def with_revisits(digests: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Add ``record_type`` and ``refers_to``: later copies of a payload revisit the record with the smallest id.
+    """Add ``record_type`` and ``refers_to``: later copies of a payload revisit the record with the smallest ``page_id``.
 
-    Payloads under ``least_bytes`` are all responses. The first of each digest is
+    Null ones come last, and equal ones in the order of their record ids. Payloads under ``least_bytes`` are all responses. The first of each digest is
     found by an aggregation, so a payload that most records share is no burden.
     """
     large = digests.where(F.col("payload_bytes") >= least_bytes)
-    firsts = large.groupBy("payload_digest").agg(F.min("record_id").alias("first"), F.count("*").alias("n"))
+    order = F.struct(F.col("page_id").isNull(), "page_id", "record_id")
+    firsts = large.groupBy("payload_digest").agg(F.min(order)["record_id"].alias("first"), F.count("*").alias("n"))
     firsts = firsts.where("n > 1").drop("n")
-    copy = (F.col("payload_bytes") >= least_bytes) & (F.col("record_id") > F.col("first"))
+    copy = (F.col("payload_bytes") >= least_bytes) & (F.col("record_id") != F.col("first"))
     return digests.join(firsts, "payload_digest", "left").select(
         *digests.columns,
         F.when(copy, "revisit").otherwise("response").alias("record_type"),
@@ -148,22 +150,23 @@ def write_archives(
 ) -> DataFrame:
     """Write one record for each page to ``.warc.gz`` files in ``folder``; returns their ``(path, records)``.
 
-    Ids must be unique and not null. A null URI is written as ``about:blank``.
+    Page ids may repeat or be null: a record's id is a number of its own, then a
+    colon and the page id if there is one. A null URI is written as ``about:blank``.
     """
-    spark = pages.sparkSession
-    chunks = payload_chunks(pages, id_col, payload_col)
-    digests = chunk_digests(chunks).withColumnsRenamed(
-        {"read_bytes": "payload_bytes", "read_digest": "payload_digest"}
-    )
-    digests = stored(digests, "digests")
-    headers = with_revisits(digests, least_bytes).join(
-        pages.select(F.col(id_col).alias("record_id"), F.col(uri_col).alias("uri")), "record_id"
-    )
+    page_id = F.col(id_col)
+    record_id = F.concat_ws(":", F.monotonically_increasing_id().cast("string"), page_id.cast("string"))
+    columns = {"record_id": record_id, "page_id": page_id, "uri": F.col(uri_col), "payload": F.col(payload_col)}
+    # Stored, because the numbers could differ when the pages are read again.
+    pages = stored(pages.select(*(column.alias(name) for name, column in columns.items())), "pages", "zstd")
+    digests = chunk_digests(payload_chunks(pages, "record_id", "payload", "page_id", "uri"), "page_id", "uri")
+    digests = digests.withColumnsRenamed({"read_bytes": "payload_bytes", "read_digest": "payload_digest"})
+    headers = with_revisits(stored(digests, "digests"), least_bytes).drop("page_id")
+    chunks = payload_chunks(pages, "record_id", "payload")
     names = [field.split()[0] for field in _CHUNKS.split(", ")]
     rows = headers.withColumns({"chunk_no": F.lit(-1), "data": F.lit(None).cast("binary")}).unionByName(
         chunks, allowMissingColumns=True
     )
-    rows = rows.withColumns({name: F.col(name).cast("string") for name in ("record_id", "refers_to")}).select(*names)
+    rows = rows.select(*names)
     rows = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -297,12 +300,13 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
     chunks = read_archives(pages.sparkSession, write_archives(pages, folder))
     rows = chunk_digests(chunks, "record_type", "refers_to", "payload_bytes", "payload_digest")
     revisit = F.col("record_type") == "revisit"
+    page_id = lambda name: F.get(F.split(name, ":", 2), F.lit(1)).cast("bigint")
     return rows.select(
-        F.col("record_id").cast("bigint").alias("page_id"),
+        page_id("record_id").alias("page_id"),
         F.when(revisit, F.col("payload_bytes")).otherwise(F.col("read_bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("payload_digest")).otherwise(F.col("read_digest")).alias("payload_digest"),
         "record_type",
-        F.col("refers_to").cast("bigint").alias("refers_to"),
+        page_id("refers_to").alias("refers_to"),
     )
 
 

@@ -165,6 +165,16 @@ def test_pages_come_back_from_their_archives(spark):
         assert found[page_id] == (len(data), digest, *kind)
 
 
+def test_pages_with_repeated_and_null_ids_are_archived_each(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (None, "b"), (None, "c"), (None, None), (2, "a")]
+    pages = spark.createDataFrame([(i, "http://a", html) for i, html in rows], "page_id bigint, url string, html string")
+    found = warc.archived_pages(pages, new_run_dir(spark, "warc")).collect()
+    digest = lambda html: base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
+    kinds = [("response", None), ("response", None), ("revisit", 1), ("revisit", 1), *[("response", None)] * 2, ("revisit", 1)]
+    expected = [(i, len(html or ""), digest(html), *kind) for (i, html), kind in zip(rows, kinds)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 def test_the_longest_rule_decides_and_the_model_the_rest(spark):
     learned = [(f"http://{word}{i}.org/x", int(word == "casino")) for i in range(30) for word in ("casino", "school")]
     model = urls.fit(spark.createDataFrame(learned, "url string, blocked int"))
