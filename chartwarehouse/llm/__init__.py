@@ -10,6 +10,9 @@
 * ``language_model`` cross-entropy difference of two n-gram models
 * ``neighbours``     approximate nearest neighbours of vectors
 * ``chat``           chat formatting with a loss mask
+* ``periodic``       loops in texts, and their removal
+* ``simhash``        near-duplicate documents by their fingerprints
+* ``prefix_trie``    beginnings that conversations share
 
 ``words``, ``components`` and ``tables`` are helpers of these.
 """
