@@ -21,9 +21,10 @@ from chartwarehouse.functions import (
     raw_object_key,
     run_date,
 )
-from chartwarehouse.operators import dims, flatten, lookups, marts, reports
+from chartwarehouse.operators import audience, dims, flatten, lookups, marts, reports, timelines
 from chartwarehouse.operators.inserts import first_per_key
 from chartwarehouse.plans.marts import write_mart
+from chartwarehouse.plans import reach
 from chartwarehouse.plans.ods import load_ods, quarantine_documents, reload_document_versions
 from chartwarehouse.schemas import (
     DIM_ARTIST,
@@ -344,3 +345,44 @@ def artist_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = table(spark, tables_dir, "chart_rows")
     members = dims.assign_ids(dims.artist_members(rows), table(spark, tables_dir, "artist_dim"), DIM_ARTIST)
     return reports.artist_name_variants(members, rows)
+
+
+def _charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operational_rows(table(spark, tables_dir, "chart_rows"))
+
+
+def market_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many charted songs every two markets share."""
+    return audience.market_overlap(_charts(spark, tables_dir))
+
+
+def songs_at_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per market and artist, the most songs on the chart of one date."""
+    return audience.songs_at_once(_charts(spark, tables_dir))
+
+
+def chart_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries and listeners by date, market and artist, with all subtotals."""
+    return audience.chart_totals(_charts(spark, tables_dir))
+
+
+def listener_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact quartiles of listeners per chart entry of each market."""
+    return audience.exact_quantiles(_charts(spark, tables_dir), ["country"], "listeners_count", audience.QUARTILES)
+
+
+def reach_sketches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many artists charted in every range of dates, from one stored summary for each date."""
+    wh = new_warehouse(spark, "reach")
+    reach.store_reach(wh, _charts(spark, tables_dir))
+    return reach.stored_reach(wh)
+
+
+def document_at_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest chart that the raw store held of a market at each request for it."""
+    return timelines.document_at_request(table(spark, tables_dir, "chart_requests"), table(spark, tables_dir, "chart_payloads"))
+
+
+def landing_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which each market's documents kept landing."""
+    return timelines.landing_sessions(table(spark, tables_dir, "chart_payloads"))

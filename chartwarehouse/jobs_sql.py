@@ -352,3 +352,66 @@ SELECT country, song_name, duration_sec, min(source_date) AS first_date, max(sou
        count(*) AS days, min(r) AS peak_rank, count(*) FILTER (WHERE r = peak) AS peak_days
 FROM peaks GROUP BY country, song_name, duration_sec, run
 """
+
+MARKET_OVERLAP_SQL = f"""
+WITH songs AS (SELECT DISTINCT country, song_name, duration_sec FROM ({OPERATIONAL_ROWS_SQL}) WHERE song_name IS NOT NULL),
+     sizes AS (SELECT country, count(*) AS songs FROM songs GROUP BY country)
+SELECT a.country AS market_a, b.country AS market_b, x.songs AS songs_a, y.songs AS songs_b, count(*) AS shared_songs,
+       count(*) / (x.songs + y.songs - count(*)) AS similarity
+FROM songs a JOIN songs b USING (song_name, duration_sec)
+JOIN sizes x ON x.country = a.country JOIN sizes y ON y.country = b.country
+WHERE a.country < b.country GROUP BY a.country, b.country, x.songs, y.songs
+"""
+
+SONGS_AT_ONCE_SQL = f"""
+WITH dates AS (SELECT country, artist_name, source_date, count(DISTINCT (song_name, duration_sec)) AS n
+               FROM ({OPERATIONAL_ROWS_SQL}) WHERE song_name IS NOT NULL AND artist_name IS NOT NULL GROUP BY ALL),
+     most AS (SELECT country, artist_name, max(n) AS n FROM dates GROUP BY ALL)
+SELECT country, artist_name, n AS most_songs, min(source_date) AS first_date, count(*) AS days
+FROM dates JOIN most USING (country, artist_name, n) GROUP BY country, artist_name, n
+"""
+
+CHART_TOTALS_SQL = f"""
+SELECT source_date, country, artist_name, grouping(source_date) = 0 AS by_date, grouping(country) = 0 AS by_country,
+       grouping(artist_name) = 0 AS by_artist, count(*) AS entries, CAST(sum(listeners_count) AS BIGINT) AS listeners
+FROM ({OPERATIONAL_ROWS_SQL}) GROUP BY CUBE (source_date, country, artist_name)
+"""
+
+LISTENER_QUANTILES_SQL = f"""
+WITH placed AS (SELECT country, listeners_count, count(*) OVER (PARTITION BY country) AS n,
+                       row_number() OVER (PARTITION BY country ORDER BY listeners_count) AS place
+                FROM ({OPERATIONAL_ROWS_SQL}))
+SELECT country, n AS entries, min(listeners_count) FILTER (WHERE 4 * place >= n) AS lower_quartile,
+       min(listeners_count) FILTER (WHERE 2 * place >= n) AS median,
+       min(listeners_count) FILTER (WHERE 4 * place >= 3 * n) AS upper_quartile
+FROM placed GROUP BY ALL
+"""
+
+EXACT_REACH_SQL = f"""
+WITH named AS (SELECT DISTINCT source_date, artist_name FROM ({OPERATIONAL_ROWS_SQL}) WHERE artist_name IS NOT NULL),
+     dates AS (SELECT DISTINCT source_date FROM named)
+SELECT a.source_date AS first_date, b.source_date AS last_date, CAST(count(DISTINCT artist_name) AS DOUBLE) AS artists
+FROM dates a JOIN dates b ON a.source_date <= b.source_date
+JOIN named n ON n.source_date BETWEEN a.source_date AND b.source_date GROUP BY ALL
+"""
+
+DOCUMENT_AT_REQUEST_SQL = """
+WITH held AS (SELECT DISTINCT object_key, landed_at, substr(object_key, 13, 10) AS day,
+                     substr(object_key, 24, length(object_key) - 39) AS market
+              FROM chart_payloads),
+     charts AS (SELECT * FROM held WHERE object_key = 'top_100/raw/' || day || '/' || market || '_' || day || '.json')
+SELECT request_id, newest.object_key, newest.landed_at
+FROM (SELECT r.request_id, max({'day': c.day, 'landed_at': c.landed_at, 'object_key': c.object_key}) AS newest
+      FROM chart_requests r LEFT JOIN charts c ON c.market = r.market AND c.landed_at <= r.requested_at GROUP BY ALL)
+"""
+
+LANDING_SESSIONS_SQL = """
+WITH landings AS (SELECT DISTINCT split_part(regexp_extract(object_key, '[^/]*$'), '_', 1) AS market, object_key, landed_at
+                  FROM chart_payloads),
+     gaps AS (SELECT *, landed_at - lag(landed_at) OVER (PARTITION BY market ORDER BY landed_at) > INTERVAL 24 HOUR AS paused
+              FROM landings),
+     sessions AS (SELECT *, count(*) FILTER (WHERE paused) OVER (PARTITION BY market ORDER BY landed_at) AS session FROM gaps)
+SELECT market, min(landed_at) AS first_landed, max(landed_at) AS last_landed, count(*) AS landings,
+       count(DISTINCT object_key) AS documents
+FROM sessions GROUP BY market, session
+"""

@@ -52,9 +52,11 @@ def load_documents(
     order_by: Sequence[str] = ("object_key", "pos"),
     keep: tuple[str, ...] = (),
     dates: Sequence[date] | None = None,
-) -> None:
+) -> int:
     """Validate, quarantine, flatten and load ``(object_key, body, *keep)`` documents.
 
+    Returns how many of them cannot be loaded.
+
     The parsed documents are kept (memory, then disk) for the two writes that
     read them; a lost executor's share is recomputed from the lineage.
     """
@@ -62,17 +64,20 @@ def load_documents(
     try:
         quarantine_documents(wh, parsed)
         load_ods(wh, flatten_loadable(parsed, keep=keep), order_by, dates)
+        return unloadable_documents(parsed).count()
     finally:
         parsed.unpersist()
 
 
-def load_ods_from_raw(spark, raw_root: str, wh: Warehouse, dates: Sequence[date] | None = None) -> None:
+def load_ods_from_raw(spark, raw_root: str, wh: Warehouse, dates: Sequence[date] | None = None) -> int:
     """List and read the dates' raw objects, or all, and load them into the operational table.
 
+    Returns how many of them cannot be loaded.
+
     Within the load, the earliest element in (object key, array position)
     order wins. Absent dates load nothing.
     """
-    load_documents(wh, read_raw(spark, raw_root, dates), dates=dates)
+    return load_documents(wh, read_raw(spark, raw_root, dates), dates=dates)
 
 
 def reload_document_versions(wh: Warehouse, versions: DataFrame) -> None:
@@ -111,12 +116,11 @@ def load_ods_by_date(spark: SparkSession, raw_root: str, wh: Warehouse) -> DataF
     objects = list_raw(spark, raw_root).groupBy(day.alias("day")).count().where("day is not null").collect()
     expected, log = day_fingerprints(wh), []
     for chart_date, documents in sorted(objects):
-        load_ods_from_raw(spark, raw_root, wh, [chart_date])
-        unloadable = wh.read(QUARANTINE_DOCUMENTS.name).where(day == F.lit(chart_date)).count()
+        unloadable = load_ods_from_raw(spark, raw_root, wh, [chart_date])
         before, _ = expected.get(chart_date, (0, None))
         expected |= day_fingerprints(wh, [chart_date])
         after, _ = expected.get(chart_date, (0, None))
-        log.append((chart_date, documents, unloadable, after - before, wh.read(ODS_DAILY_DATA.name).count()))
+        log.append((chart_date, documents, unloadable, after - before, sum(n for n, _ in expected.values())))
     if day_fingerprints(wh) != expected:
         raise RuntimeError("the load of one date changed rows of another")
     return spark.createDataFrame(

@@ -32,6 +32,7 @@ _TYPES = {
     "DATE": T.DateType(),
     "TIMESTAMP": T.TimestampType(),
     "BOOLEAN": T.BooleanType(),
+    "BINARY": T.BinaryType(),
 }
 
 
@@ -118,6 +119,40 @@ FOUND_OBJECTS = TableSpec(
 
 FINISHED_RUNS = TableSpec("progress.finished_runs", _schema("run STRING"), key=("run",))
 
+# Corrections of replaced charts: what each run changes, the rows its dates will have, and how far it got.
+CORRECTED_CHARTS = TableSpec(
+    "corrections.charts",
+    _schema("source_date DATE, country STRING, rows_changed BIGINT, rows_added BIGINT, rows_removed BIGINT, run STRING"),
+    key=("run", "source_date", "country"),
+    partition_by=("run",),
+)
+
+CORRECTED_ROWS = TableSpec(
+    "corrections.operational_rows",
+    T.StructType([*ODS_DAILY_DATA.schema.fields, T.StructField("run", T.StringType())]),
+    key=("run", *ODS_DAILY_DATA.key),
+    partition_by=("run", "source_date"),
+)
+
+CORRECTED_FACTS = TableSpec(
+    "corrections.fact_rows",
+    T.StructType([*FACT_DAILY_TOP.schema.fields, T.StructField("run", T.StringType())]),
+    key=("run", *FACT_DAILY_TOP.key),
+    partition_by=("run", "date"),
+)
+
+CORRECTION_STEPS = TableSpec("corrections.steps", _schema("run STRING, step STRING"), key=("run", "step"))
+
+# When each chart request was answered, or that its wait ran out.
+ARRIVALS = TableSpec(
+    "arrivals.requests", _schema("request_id BIGINT, arrived BOOLEAN, decided_at TIMESTAMP"), key=("request_id",)
+)
+
+# One sketch of bounded size for each date, which tells how many artists charted.
+REACH_BY_DATE = TableSpec(
+    "dm.artist_reach_sketches", _schema("date DATE, artists BINARY"), key=("date",), partition_by=("date",)
+)
+
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (
@@ -132,6 +167,12 @@ TABLES: dict[str, TableSpec] = {
         QUARANTINE_REQUESTS,
         FOUND_OBJECTS,
         FINISHED_RUNS,
+        CORRECTED_CHARTS,
+        CORRECTED_ROWS,
+        CORRECTED_FACTS,
+        CORRECTION_STEPS,
+        ARRIVALS,
+        REACH_BY_DATE,
     )
 }
 
@@ -146,4 +187,8 @@ STAGED_ROWS_SCHEMA = _schema(
 # Order in which staged rows are loaded; the first row per operational key wins.
 STAGED_ORDER = ("staged_at", "src_key", "src_pos")
 
+# Requests and landed documents, as read by the stream that follows arrivals.
+REQUESTS_SCHEMA = _schema("request_id BIGINT, market STRING, run_date DATE, requested_at TIMESTAMP")
+LANDED_DOCUMENTS_SCHEMA = _schema("object_key STRING, landed_at TIMESTAMP, body STRING")
+
 RAW_OBJECT_SCHEMA = _schema("object_key STRING, body STRING")

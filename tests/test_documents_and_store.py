@@ -52,6 +52,13 @@ DOCUMENTS = {
     "truncated": (_doc([_track()])[:-7], False, None),
     "empty_body": ("", False, None),
     "top_level_array": (json.dumps([_track()]), False, None),
+    "repeated_field": ('{"x": 1, "x": 2, "tracks": {"track": [], "track": []}}', True, 0),
+    "repeated_extra_field": (_doc([_track()]).replace('"listeners"', '"url": "a", "url": "b", "listeners"'), True, 1),
+    "text_after_the_document": (_doc([_track()]) + " junk", False, None),
+    "second_document": (_doc([_track()]) + "," + _doc([_track()]), False, None),
+    "guessed_end": (_doc([_track()]) + ',"end"] junk', False, None),
+    "number_with_a_line_end": (_doc([_track(listeners="12\n")]), False, 1),
+    "space_around": ("\n " + _doc([_track()]) + " \n", True, 1),
 }
 
 

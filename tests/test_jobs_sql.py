@@ -50,6 +50,12 @@ CASES = {
     "late_documents": (jobs.late_documents_job, jobs_sql.LATE_DOCUMENTS_SQL),
     "artist_reach": (jobs.artist_reach_job, jobs_sql.ARTIST_REACH_SQL),
     "chart_runs": (jobs.chart_runs_job, jobs_sql.CHART_RUNS_SQL),
+    "market_overlap": (jobs.market_overlap_job, jobs_sql.MARKET_OVERLAP_SQL),
+    "songs_at_once": (jobs.songs_at_once_job, jobs_sql.SONGS_AT_ONCE_SQL),
+    "chart_totals": (jobs.chart_totals_job, jobs_sql.CHART_TOTALS_SQL),
+    "listener_quantiles": (jobs.listener_quantiles_job, jobs_sql.LISTENER_QUANTILES_SQL),
+    "document_at_request": (jobs.document_at_request_job, jobs_sql.DOCUMENT_AT_REQUEST_SQL),
+    "landing_sessions": (jobs.landing_sessions_job, jobs_sql.LANDING_SESSIONS_SQL),
 }
 
 
@@ -63,6 +69,15 @@ def test_job_matches_its_statement(spark, duck, data_dir, folder, name):
     assert as_multiset(got) == as_multiset(want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reach_is_close_to_the_exact_number(spark, duck, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    got = {tuple(row[:2]): row[2] for row in jobs.reach_sketches_job(spark, tables).collect()}
+    want = {tuple(row[:2]): row[2] for row in duck(tables).execute(jobs_sql.EXACT_REACH_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[dates] - artists) <= 0.03 * artists for dates, artists in want.items())
+
+
 def test_bodies_are_parsed_before_any_shuffle(spark, data_dir, capsys):
     payloads = jobs.table(spark, f"{data_dir}/sf0.001", "chart_payloads")
     requests = jobs.table(spark, f"{data_dir}/sf0.001", "chart_requests")
