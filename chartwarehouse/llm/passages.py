@@ -16,9 +16,10 @@ document has a passage whose set of five-word shingles is similar enough.
    that a third of all documents share gives one pair for each of them.
 4. The overlaps of two documents are joined to one area in each. The areas' words,
    as 16-bit codes, are compared exactly.
-5. Overlaps that are in no passage found so far may resemble others with the same signature.
-   Among these, each is compared with the earlier ones that resemble none before
-   them. An index of their shingles names the few that can be similar enough.
+5. Overlaps that are unlike the one they were paired with may resemble others with the same
+   signature. Further minima split them into finer groups, in which shingles of the first
+   one count last, so that a line which all share doesn't hold them together. Each
+   finer group has a first one of its own, and so on until no group is left.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ SHINGLE = 5
 SIMILARITY = 0.75
 #: Signatures of two hash functions each.
 SIGNATURES = 3
+#: Further minima by which overlaps unlike their first are split, each enough to bring two together.
+FURTHER = 6
 #: Documents hashed at once.
 ROWS = 256
 
@@ -52,6 +55,8 @@ _REACH = 2 * _RUN + SHINGLE
 _COMMON = 2 * SIMILARITY / (1 + SIMILARITY)
 _ODD = np.random.default_rng(5).integers(1 << 62, size=2 * SIGNATURES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_ODDS = np.random.default_rng(6).integers(1 << 62, size=FURTHER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 #: An overlap in document ``a`` and the one in ``b`` that it is paired with.
 _MATCH = "signature bigint, a bigint, b bigint, a_at int, a_until int, b_at int"
 
@@ -173,60 +178,89 @@ def _areas(matches: DataFrame) -> DataFrame:
     return areas.select("a", "b", "a_begin", "b_begin", *((F.col(f"{side}_last") + _REACH).alias(f"{side}_end") for side in "ab"))
 
 
-def _unlike_first(matches: DataFrame, found: DataFrame) -> DataFrame:
-    """``(signature, doc_id, at)`` of overlaps outside the passages found, and of those that they were paired with.
+def _unlike_first(matches: DataFrame, found: DataFrame, hubs: bool) -> DataFrame:
+    """``(signature, doc_id, at, until)`` of overlaps outside the passages found, where several documents have one signature.
 
-    Signatures with one pair alone are left out: there is nothing else to compare.
+    With ``hubs``, also those that they were paired with: there can be several for a
+    signature, and not every overlap has been compared with all of them. Signatures with the
+    same overlaps count as one.
     """
     none = F.lit(None).cast("int")
     spans = found.select(F.lit(None).cast("bigint").alias("signature"), "a", none.alias("a_at"), F.col("begin").alias("a_until"), "end")
     rows = matches.select("signature", "a", "a_at", "a_until", none.alias("end")).unionByName(spans.distinct())
     reached = F.max("end").over(Window.partitionBy("a").orderBy("a_until"))
     rows = rows.withColumn("reached", F.coalesce(reached, F.lit(0))).where(F.col("a_at") + WORDS > F.col("reached"))
-    alone = stored(rows.select("signature", F.col("a").alias("doc_id"), F.col("a_at").alias("at")), "unlike")
-    firsts = matches.select("signature", F.col("b").alias("doc_id"), F.col("b_at").alias("at")).distinct()
-    members = alone.unionByName(firsts.join(alone.select("signature").distinct(), "signature", "left_semi")).distinct()
-    several = members.groupBy("signature").agg(F.count("*").alias("n")).where("n > 2")
-    return members.join(several, "signature", "left_semi")
+    members = rows.select("signature", F.col("a").alias("doc_id"), F.col("a_at").alias("at"), F.col("a_until").alias("until"))
+    members = stored(members.distinct(), "unlike")
+    if hubs:
+        until = (F.col("b_at") + _RUN - 1).alias("until")
+        firsts = matches.select("signature", F.col("b").alias("doc_id"), F.col("b_at").alias("at"), until).distinct()
+        members = members.unionByName(firsts.join(members.select("signature").distinct(), "signature", "left_semi"))
+    groups = members.groupBy("signature").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "at")).alias("members"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    )
+    groups = groups.where((F.col("n") > (2 if hubs else 1)) & (F.col("low") < F.col("high")))
+    groups = groups.groupBy("n", "members").agg(F.min("signature").alias("signature"))
+    return members.join(groups.select("signature"), "signature", "left_semi")
 
 
-def _regrouped(members: DataFrame, codes: DataFrame) -> DataFrame:
-    """Pairs of overlaps with equal signatures and similar words, like those of :func:`_matches`.
+def further_minima(
+    words: list[np.ndarray], firsts: list[np.ndarray], lengths: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(minimum, row, first run, last run)`` of the runs of ``WORDS`` words in some sequences of words.
 
-    Each is paired with an earlier one that resembles none before it.
+    Shingles that the sequence in ``firsts`` has too are larger than all others. Of
+    each sequence, the first ``lengths`` runs count.
     """
+    (one, counts), (two, other_counts) = (
+        hash_runs(np.concatenate(x).astype(np.uint64) + np.uint64(1), np.array([len(part) for part in x]), SHINGLE) for x in (words, firsts)
+    )
+    row = np.repeat(np.arange(len(counts)), counts)
+    spread = lambda rows, runs: runs + rows.astype(np.uint64) * _ODD[0]
+    common = np.isin(spread(row, one), spread(np.repeat(np.arange(len(counts)), other_counts), two)).astype(np.uint64) << np.uint64(63)
+    begins = np.cumsum(counts) - counts
+    row = row[: max(len(one) - _RUN + 1, 0)]
+    place = np.arange(len(row)) - begins[row]
+    last = np.minimum(lengths, counts - _RUN + 1) - 1
+    found = [(np.empty(0, np.uint64), *(np.empty(0, np.int64) for _ in range(3)))]
+    for odd in _ODDS + np.uint64(2 * seed):
+        least = sliding_minima(((one * odd) >> np.uint64(1)) | common, _RUN)
+        new = place <= last[row]
+        new[1:] &= (least[1:] != least[:-1]) | (place[1:] == 0)
+        at = np.flatnonzero(new)
+        until = np.minimum(np.append(at[1:], len(row)) - begins[row[at]] - 1, last[row[at]])
+        found.append(((least[at] ^ odd) * _ODD[1], row[at], place[at], until))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _split(members: DataFrame, codes: DataFrame, seed: int) -> DataFrame:
+    """The overlaps of :func:`_unlike_first` under finer signatures, paired like those of :func:`_matches`."""
     words = F.substring("codes", F.col("at") * 2 + 1, F.lit(_REACH * 2))
-    rows = members.join(codes, "doc_id").select("signature", "doc_id", "at", words.alias("codes"))
+    rows = members.join(codes, "doc_id").select("signature", "doc_id", "at", "until", words.alias("codes"))
+    rows = stored(rows, "unlike-words")
+    firsts = rows.groupBy("signature").agg(F.min(F.struct("doc_id", "at", "codes")).alias("first"))
+    rows = rows.join(firsts.select("signature", F.col("first.codes").alias("first")), "signature")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, leaders, index = None, [], {}
         for batch in batches:
-            found = []
-            for key, doc, at, data in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != last:
-                    last, leaders, index = key, [], {}
-                own = np.frombuffer(data, "<u2")
-                runs = hash_runs(own.astype(np.uint64) + np.uint64(1), np.array([len(own)]), SHINGLE)[0].tolist()
-                mine = set(runs)
-                # A passage has at least so many different shingles, and a similar one most of them.
-                need = max(int(np.ceil(SIMILARITY * (_RUN - len(runs) + len(mine)))), 1)
-                rare = sorted(mine, key=lambda x: len(index.get(x, ())))[: max(len(mine) - need + 1, 0)]
-                for i in sorted({i for x in rare for i in index.get(x, ())}):
-                    other, other_at, theirs, other_words = leaders[i]
-                    if len(mine & theirs) >= need and common_passages(own, other_words):
-                        if other != doc:
-                            found.append((key, doc, other, at, at, other_at))
-                        break
-                else:
-                    for x in mine:
-                        index.setdefault(x, []).append(len(leaders))
-                    leaders.append((doc, at, mine, own))
-            columns = zip(*found) if found else [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=names)
-
-    names = [field.split()[0] for field in _MATCH.split(", ")]
-    kinds = [pa.int64()] * 3 + [pa.int32()] * 3
-    return rows.repartition("signature").sortWithinPartitions("signature", "doc_id", "at").mapInArrow(run, _MATCH)
+            for begin in range(0, batch.num_rows, 16 * ROWS):
+                part = batch.slice(begin, 16 * ROWS)
+                signature, doc, at, until = (part.column(i).to_numpy() for i in range(4))
+                own, first = ([np.frombuffer(x, "<u2") for x in part.column(i).to_pylist()] for i in (4, 5))
+                minimum, row, start, end = further_minima(own, first, until - at + 1, seed)
+                keys = minimum + signature[row].view(np.uint64) * _ODD[2]
+                columns = [keys.view(np.int64), doc[row], (at[row] + start).astype(np.int32), (at[row] + end).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["signature", "doc_id", "at", "until"])
+
+    finer = rows.select("signature", "doc_id", "at", "until", "codes", "first").mapInArrow(run, "signature bigint, doc_id bigint, at int, until int")
+    finer = stored(finer, "finer")
+    # All overlaps of a group's first document are one area, so that the document leaves the group as a whole.
+    first = finer.groupBy("signature").agg(
+        F.min(F.struct("doc_id", "at")).alias("low"), F.min(F.struct("doc_id", -F.col("at"))).alias("high"), F.max("doc_id").alias("last")
+    )
+    first = first.where("low.doc_id < last").select("signature", F.col("low.doc_id").alias("b"), F.array_distinct(F.array("low.at", -F.col("high.col2"))).alias("b_at"))
+    pairs = finer.join(first, "signature").where("doc_id <> b")
+    return pairs.select("signature", F.col("doc_id").alias("a"), "b", F.col("at").alias("a_at"), F.col("until").alias("a_until"), F.explode("b_at").alias("b_at"))
 
 
 def _codes(documents: DataFrame) -> DataFrame:
@@ -322,18 +356,21 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     empty and short texts have no passages. Documents with the same id count as
     one, and repeats within a document are not looked for. A passage in many
     documents is compared with the lowest ones that share its signatures and, if it
-    is unlike those, with the next that are unlike them too, but not with all.
+    is unlike those, with the lowest of ever finer groups, but not with all.
     """
     documents = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     documents = documents.where("doc_id is not null")
     codes = _codes(documents)
     matches = stored(_matches(_overlaps(documents)), "matches")
     found = stored(_compared(_areas(matches), codes), "passages")
-    more = stored(_regrouped(_unlike_first(matches, found), codes), "regrouped")
-    # A pair that gained overlaps is compared anew, over all of them.
-    pairs = more.select("a", "b").distinct()
-    again = _compared(_areas(matches.join(pairs, ["a", "b"], "left_semi").unionByName(more)), codes)
-    found = found.join(pairs, ["a", "b"], "left_anti").select(again.columns).unionByName(again)
+    members, seed = stored(_unlike_first(matches, found, hubs=True), "members"), 0
+    while not members.isEmpty():
+        more = stored(_split(members, codes, seed), "regrouped")
+        # A pair that gained overlaps is compared anew, over all of them.
+        pairs = stored(more.where("a <> b").select("a", "b").distinct(), "pairs")
+        again = stored(_compared(_areas(matches.join(pairs, ["a", "b"], "left_semi").unionByName(more)), codes), "passages")
+        found = stored(found.join(pairs, ["a", "b"], "left_anti").select(again.columns).unionByName(again), "passages")
+        members, seed = stored(_unlike_first(more, again, hubs=False), "members"), seed + 1
     return found.withColumnsRenamed({"a": id_col, "b": f"other_{id_col}"})
 
 

@@ -16,3 +16,11 @@ def stored(rows: DataFrame, purpose: str, compression: str | None = None) -> Dat
     path = new_run_dir(rows.sparkSession, purpose)
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
