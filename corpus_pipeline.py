@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwarehouse.llm import bpe, decontaminate, jaccard, passages, quality
-from chartwarehouse.llm.tables import stored
+from chartwarehouse.llm.tables import free_name, stored
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has; those with no text left go."""
-    cut = passages.without_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text is null or trim(text) <> '' or not _cut").drop("_cut")
+    mark = free_name(docs, "was_cut")
+    cut = passages.without_repeats(docs, mark).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where(F.col("text").isNull() | (F.trim("text") != "") | ~F.col(mark)).drop(mark)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
