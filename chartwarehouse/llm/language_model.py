@@ -27,6 +27,8 @@ from chartwarehouse.llm.words import hash_words
 
 VOCABULARY = 1 << 16
 FREQUENT = 1 << 20
+#: The number that stands before a text's first word.
+START = VOCABULARY + 1
 #: Weight of the single word's share in the estimate after another word.
 SMOOTHING = 8.0
 #: Texts taken at once.
@@ -34,22 +36,29 @@ ROWS = 1024
 
 
 class Words(NamedTuple):
-    """The shared vocabulary. Number 0 is the unknown word, which also stands before a text's first word."""
+    """The shared vocabulary. Number 0 is the unknown word."""
 
     hashes: np.ndarray  #: sorted hashes of words 1, 2, ...
     counts: np.ndarray  #: float64 2 x words: how often each word is in the target and in the background
+    starts: np.ndarray  #: float64 2: texts with words in the target and in the background
 
 
 def bigrams(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words ``(before, word)`` as ``before * (VOCABULARY + 1) + word``, and words of each text."""
+    """Numbers of the words ``(before, word)`` as ``before * (START + 1) + word``, and words of each text."""
     words = hash_words(texts)
     number = np.zeros(len(words.hashes), np.int64)
     if len(hashes) and len(number):
         at = np.minimum(np.searchsorted(hashes, words.hashes), len(hashes) - 1)
         number = np.where(hashes[at] == words.hashes, at + 1, 0)
     before = np.append(0, number[:-1])[: len(number)]
-    before[(np.cumsum(words.counts) - words.counts)[words.counts > 0]] = 0
-    return before * (VOCABULARY + 1) + number, words.counts
+    before[(np.cumsum(words.counts) - words.counts)[words.counts > 0]] = START
+    return before * (START + 1) + number, words.counts
+
+
+def _words_and_starts(texts: pa.Array) -> np.ndarray:
+    """The hash of every word, and a zero for every text that has any."""
+    words = hash_words(texts)
+    return np.append(words.hashes, np.zeros(np.count_nonzero(words.counts), np.uint64)).view(np.int64)
 
 
 def _counted(target: DataFrame, background: DataFrame, grams) -> DataFrame:
@@ -69,7 +78,9 @@ def _counted(target: DataFrame, background: DataFrame, grams) -> DataFrame:
 
 def vocabulary(target: DataFrame, background: DataFrame) -> Words:
     """The words that both models know, with their counts."""
-    words = stored(_counted(target, background, lambda texts: hash_words(texts).hashes.view(np.int64)), "words")
+    counted = stored(_counted(target, background, _words_and_starts), "words")
+    starts = counted.where("gram = 0").agg(F.sum("target"), F.sum("background")).first()
+    words = counted.where("gram <> 0")
     sums = words.agg(F.sum("target"), F.sum("background")).first()
     total = sum(x or 0 for x in sums)
     known = words.where((F.col("target") + F.col("background")) * VOCABULARY >= total).toArrow()
@@ -77,15 +88,17 @@ def vocabulary(target: DataFrame, background: DataFrame) -> Words:
     order = np.argsort(hashes)
     counts = np.array([known.column(name).to_numpy()[order] for name in ("target", "background")], np.float64)
     unknown = np.array([[x or 0] for x in sums]) - counts.sum(1, keepdims=True)
-    return Words(hashes[order], np.concatenate([unknown, counts], axis=1))
+    return Words(hashes[order], np.concatenate([unknown, counts], axis=1), np.array([x or 0 for x in starts], np.float64))
 
 
 def losses(words: Words, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Loss in nats of each bigram, in the target and the background model; ``counts`` are those of the bigrams."""
-    before, word = np.divmod(grams, VOCABULARY + 1)
+    before, word = np.divmod(grams, START + 1)
     totals, size = words.counts.sum(1, keepdims=True), words.counts.shape[1]
     alone = (words.counts[:, word] + 1) / (totals + size)
-    return -np.log((counts + SMOOTHING * alone) / (words.counts[:, before] + SMOOTHING))
+    # A text's start is followed by a word as often as there are texts with words.
+    context = np.where(before == START, words.starts[:, None], words.counts[:, np.minimum(before, size - 1)])
+    return -np.log((counts + SMOOTHING * alone) / (context + SMOOTHING))
 
 
 def bigram_losses(target: DataFrame, background: DataFrame, words: Words) -> DataFrame:
