@@ -147,6 +147,8 @@ def nearest(
                     ids.append(own)
                     parts.append(values)
                     continue
+                if not parts:  # no vector of this length is in the block
+                    continue
                 block = block or Block(np.concatenate(ids), np.concatenate(parts))
                 for query_id, query in zip(own.tolist(), values):
                     for score, found in block.search(query_id, query, k):

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,6 +112,20 @@ def test_copies_are_found_though_the_first_with_their_signature_is_unlike_them(s
     assert set(range(30, 90)) <= covered
 
 
+def test_near_copies_that_resemble_a_later_copy_only(spark):
+    # The same made-up form letters; here each copy has one word of its own besides.
+    draw = random.Random(12)
+    form = [draw.choice(LEXICON) + str(i) for i in range(60)]
+    texts = []
+    for i in range(90):
+        letter = [f"{word}{i % 30}" if place % 12 == 6 else word for place, word in enumerate(form)]
+        letter[draw.choice([1, 58])] = f"own{i}"
+        texts.append(f"{prose(40)} {' '.join(letter)} {prose(40)}")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    covered = {row.doc_id for row in passages.repeated_passages(documents).collect() if row.begin <= 50 and row.end >= 90}
+    assert len(set(range(30, 90)) - covered) <= 1
+
+
 def test_benchmark_windows_are_found_exactly(spark, documents, nothing):
     own = words(TEXTS[9])
     items = [("a", " ".join(own[40:55])), ("b", " ".join(own[50:52])), ("c", None), ("d", "not there at all"), ("a", "")]
@@ -231,6 +246,31 @@ def test_texts_like_the_target_score_lower(spark, nothing):
     assert language_model.score(nothing, target).count() == 0
 
 
+def test_losses_equal_a_plain_bigram_model(spark):
+    draw = random.Random(8)
+    texts = [None, "", *(" ".join(draw.choices("abcd", [5, 3, 1, 1], k=draw.randint(1, 9))) for _ in range(40)), *["the cat sat"] * 100]
+    wanted = [" ".join(draw.choices("abX", k=5)) for _ in range(20)]
+    corpora = {"target": wanted, "background": texts}
+    single = {name: Counter(w for text in own for w in words(text)) for name, own in corpora.items()}
+    pairs = {name: Counter(p for text in own for p in zip([None, *words(text)], words(text))) for name, own in corpora.items()}
+    starts = {name: sum(bool(words(text)) for text in own) for name, own in corpora.items()}
+    known = {*single["target"], *single["background"]}
+
+    def chance(name: str, before: str | None, word: str) -> float:
+        alone = (single[name][word] + 1) / (single[name].total() + len(known) + 1)
+        context = starts[name] if before is None else single[name][before]
+        return (pairs[name][before, word] + language_model.SMOOTHING * alone) / (context + language_model.SMOOTHING)
+
+    for name in corpora:
+        assert all(sum(chance(name, before, word) for word in known) <= 1 for before in (None, *known))
+    frames = [spark.createDataFrame(list(enumerate(own)), "doc_id bigint, text string") for own in (texts, wanted)]
+    for row in language_model.score(*frames).collect():
+        own = words(texts[row.doc_id])
+        for name in corpora if own else ():
+            loss = -sum(np.log(chance(name, *pair)) for pair in zip([None, *own], own)) / len(own)
+            assert loss > 0 and row[f"{name}_loss"] == pytest.approx(loss, rel=1e-5)
+
+
 def test_nearest_vectors_against_all_products(spark):
     numbers = np.random.default_rng(1)
     vectors = numbers.standard_normal((600, 16))
@@ -249,3 +289,13 @@ def test_nearest_vectors_against_all_products(spark):
         assert np.allclose([row.score for row in own], scores[[row.vec_id for row in own]])
         hits += len(set(np.argsort(-scores)[:20].tolist()) & {row.vec_id for row in own})
     assert hits >= 0.9 * 20 * 30
+
+
+def test_vectors_of_other_lengths_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    rows = [(i, [1.0, float(i // 2)]) for i in range(200)] + [(i, [1.0, 2.0, 3.0]) for i in (1000, 1020)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
+    ranked = lambda query: [row.vec_id for row in sorted(found, key=lambda row: row["rank"]) if row.query_id == query]
+    assert ranked(1000) == [1020] and ranked(1020) == [1000]
+    assert ranked(20)[:4] == [198, 199, 196, 197]
+    assert neighbours.nearest(spark.createDataFrame([], "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0).count() == 0
