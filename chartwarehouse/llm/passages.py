@@ -18,8 +18,8 @@ document has a passage whose set of five-word shingles is similar enough.
    as 16-bit codes, are compared exactly.
 5. Overlaps that are unlike the one they were paired with may resemble others with the same
    signature. Further minima split them into finer groups, in which shingles of the first
-   one count last, so that a line which all share doesn't hold them together. Each
-   finer group has a first one of its own, and so on until no group is left.
+   one count last, so that a line which all share doesn't hold them together. In each
+   finer group, all are compared with its first few, and so on until no group is left.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ SIMILARITY = 0.75
 SIGNATURES = 3
 #: Further minima by which overlaps unlike their first are split, each enough to bring two together.
 FURTHER = 6
+#: Documents of each finer group that the others in it are compared with before it is split again.
+LEADERS = 16
 #: Documents hashed at once.
 ROWS = 256
 
@@ -234,7 +236,10 @@ def further_minima(
 
 
 def _split(members: DataFrame, codes: DataFrame, seed: int) -> DataFrame:
-    """The overlaps of :func:`_unlike_first` under finer signatures, paired like those of :func:`_matches`."""
+    """The overlaps of :func:`_unlike_first` under finer signatures, paired like those of :func:`_matches`.
+
+    ``stays`` tells that an overlap is of none of the documents that its whole group was compared with.
+    """
     words = F.substring("codes", F.col("at") * 2 + 1, F.lit(_REACH * 2))
     rows = members.join(codes, "doc_id").select("signature", "doc_id", "at", "until", words.alias("codes"))
     rows = stored(rows, "unlike-words")
@@ -254,13 +259,16 @@ def _split(members: DataFrame, codes: DataFrame, seed: int) -> DataFrame:
 
     finer = rows.select("signature", "doc_id", "at", "until", "codes", "first").mapInArrow(run, "signature bigint, doc_id bigint, at int, until int")
     finer = stored(finer, "finer")
-    # All overlaps of a group's first document are one area, so that the document leaves the group as a whole.
-    first = finer.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "at")).alias("low"), F.min(F.struct("doc_id", -F.col("at"))).alias("high"), F.max("doc_id").alias("last")
+    # All overlaps of one document in a group are one area, so that the document leaves the group as a whole.
+    leaders = finer.groupBy("signature", F.col("doc_id").alias("b")).agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    leaders = leaders.withColumn("place", F.row_number().over(Window.partitionBy("signature").orderBy("b"))).where(F.col("place") <= LEADERS)
+    leaders = stored(leaders.select("signature", "b", F.array_distinct(F.array("low", "high")).alias("b_at")), "leaders")
+    last = leaders.groupBy("signature").agg(F.max("b").alias("last"), F.count("*").alias("n")).where("n > 1").select("signature", "last")
+    pairs = finer.join(last, "signature").join(leaders, "signature").where("doc_id > b")
+    return pairs.select(
+        "signature", F.col("doc_id").alias("a"), "b", F.col("at").alias("a_at"), F.col("until").alias("a_until"),
+        F.explode("b_at").alias("b_at"), (F.col("doc_id") > F.col("last")).alias("stays"),
     )
-    first = first.where("low.doc_id < last").select("signature", F.col("low.doc_id").alias("b"), F.array_distinct(F.array("low.at", -F.col("high.col2"))).alias("b_at"))
-    pairs = finer.join(first, "signature").where("doc_id <> b")
-    return pairs.select("signature", F.col("doc_id").alias("a"), "b", F.col("at").alias("a_at"), F.col("until").alias("a_until"), F.explode("b_at").alias("b_at"))
 
 
 def _codes(documents: DataFrame) -> DataFrame:
@@ -360,7 +368,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     documents = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     documents = documents.where("doc_id is not null")
-    codes = _codes(documents)
+    codes = stored(_codes(documents), "codes", "none")
     matches = stored(_matches(_overlaps(documents)), "matches")
     found = stored(_compared(_areas(matches), codes), "passages")
     members, seed = stored(_unlike_first(matches, found, hubs=True), "members"), 0
@@ -368,9 +376,9 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
         more = stored(_split(members, codes, seed), "regrouped")
         # A pair that gained overlaps is compared anew, over all of them.
         pairs = stored(more.where("a <> b").select("a", "b").distinct(), "pairs")
-        again = stored(_compared(_areas(matches.join(pairs, ["a", "b"], "left_semi").unionByName(more)), codes), "passages")
+        again = stored(_compared(_areas(matches.join(pairs, ["a", "b"], "left_semi").unionByName(more.drop("stays"))), codes), "passages")
         found = stored(found.join(pairs, ["a", "b"], "left_anti").select(again.columns).unionByName(again), "passages")
-        members, seed = stored(_unlike_first(more, again, hubs=False), "members"), seed + 1
+        members, seed = stored(_unlike_first(more.where("stays"), again, hubs=False), "members"), seed + 1
     return found.withColumnsRenamed({"a": id_col, "b": f"other_{id_col}"})
 
 
