@@ -46,7 +46,7 @@ SIGNATURES = 3
 #: Further minima by which overlaps unlike their first are split, each enough to bring two together.
 FURTHER = 6
 #: Documents of each finer group that the others in it are compared with before it is split again.
-LEADERS = 16
+LEADERS = 8
 #: Documents hashed at once.
 ROWS = 256
 
