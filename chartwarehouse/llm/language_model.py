@@ -1,15 +1,19 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
-Both are interpolated bigram models of words. The background model counts every
-document, the target model a corpus of the kind that is wanted. They share one
-vocabulary. A document's score is the mean over its words of the target loss minus
-the background loss: the lower, the more it is like the target.
-
-Spark counts words and bigrams over both corpora. A word is in the vocabulary if it
-is at least one in ``VOCABULARY`` of all words, so there are at most that many; all
-others are one unknown word. The bigrams grow with the corpus. Those that are at
-least one in ``FREQUENT`` of all bigrams are broadcast and scored where the text
-is. The others, none of them frequent enough to burden a task, are joined.
+Both are bigram models of words. The background model counts every document, the
+target model a corpus of the kind that is wanted. They share one vocabulary: every
+word of both corpora, however rare. A document's score is its mean target loss minus
+its mean background loss: the lower, the more it is like the target.
+
+The start and the end of a text count as one more word, the edge, so that every word
+is followed by one. The chance of a word after another is the geometric mean of its
+chance after that word and its chance anywhere. A text's loss is therefore a sum over
+its words and its bigrams, each with a loss that depends on its own counts only.
+
+Words and bigrams (terms) that are at least one in ``FREQUENT`` of all words are
+counted first, and their losses are broadcast. All others are dealt by their hash into
+buckets of about ``BUCKET`` terms, as many as the corpus needs. A bucket holds every
+occurrence of its terms, so it counts them and adds up their losses for each text.
 """
 
 from __future__ import annotations
@@ -23,97 +27,125 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwarehouse.llm.tables import stored
-from chartwarehouse.llm.words import hash_words
+from chartwarehouse.llm.words import hash_runs, hash_words
 
-VOCABULARY = 1 << 16
 FREQUENT = 1 << 20
-#: The number that stands before a text's first word.
-START = VOCABULARY + 1
-#: Weight of the single word's share in the estimate after another word.
+#: Words in one bucket.
+BUCKET = 1 << 20
+#: Words counted together. Of a bigram seen less than ``SEEN`` times among them, the early count takes no note.
+CHUNK = 1 << 22
+SEEN = 4
+#: Occurrences that unseen followers of a word share.
 SMOOTHING = 8.0
-#: Texts taken at once.
-ROWS = 1024
+#: Texts taken at once; their numbers fit in 16 bits.
+ROWS = 2048
+#: Stands for the start and the end of a text.
+EDGE = np.uint64(1)
+#: Bytes of a term's hash that are stored within its bucket.
+STORED = 6
 
 
-class Words(NamedTuple):
-    """The shared vocabulary. Number 0 is the unknown word."""
+class Sizes(NamedTuple):
+    """What both models know of the whole corpora."""
 
-    hashes: np.ndarray  #: sorted hashes of words 1, 2, ...
-    counts: np.ndarray  #: float64 2 x words: how often each word is in the target and in the background
-    starts: np.ndarray  #: float64 2: texts with words in the target and in the background
+    words: np.ndarray  #: float64 2: words of the target and of the background, edges included
+    vocabulary: int  #: distinct words of both
 
 
-def bigrams(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the words ``(before, word)`` as ``before * (START + 1) + word``, and words of each text."""
-    words = hash_words(texts)
-    number = np.zeros(len(words.hashes), np.int64)
-    if len(hashes) and len(number):
-        at = np.minimum(np.searchsorted(hashes, words.hashes), len(hashes) - 1)
-        number = np.where(hashes[at] == words.hashes, at + 1, 0)
-    before = np.append(0, number[:-1])[: len(number)]
-    before[(np.cumsum(words.counts) - words.counts)[words.counts > 0]] = START
-    return before * (START + 1) + number, words.counts
-
+def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's words (odd) and of the bigrams that end in them (even), and its words with the edge.
 
-def _words_and_starts(texts: pa.Array) -> np.ndarray:
-    """The hash of every word, and a zero for every text that has any."""
+    A text without words has no terms.
+    """
     words = hash_words(texts)
-    return np.append(words.hashes, np.zeros(np.count_nonzero(words.counts), np.uint64)).view(np.int64)
-
+    sequence = np.insert(words.hashes, np.cumsum(words.counts)[words.counts > 0], EDGE)
+    # The text before ends with an edge, as does the last one, which stands before the first.
+    pairs, _ = hash_runs(np.append(sequence[-1:], sequence), np.array([len(sequence) + 1]), 2)
+    return sequence | np.uint64(1), pairs & ~np.uint64(1), words.counts + (words.counts > 0)
 
-def _counted(target: DataFrame, background: DataFrame, grams) -> DataFrame:
-    """``(gram, target, background)``: how often each gram is in both corpora."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [grams(batch.column(0).slice(at, ROWS)) for at in range(0, batch.num_rows, ROWS)]
-            found, n = np.unique(np.concatenate([*parts, np.empty(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], names=["gram", "n"])
+def losses(hashes: np.ndarray, counts: np.ndarray, sizes: Sizes) -> np.ndarray:
+    """Share of each term in a text's loss, in nats, in the target and the background model."""
+    anywhere = np.log((counts + 1) / (sizes.words[:, None] + sizes.vocabulary))
+    before = np.log(counts + SMOOTHING)
+    pair = np.log(counts + SMOOTHING / sizes.vocabulary)
+    return np.where(hashes & np.uint64(1), before - anywhere, -pair) / 2
 
-    none, n = F.lit(0).cast("bigint"), F.col("n")
-    both = target.mapInArrow(run, "gram bigint, n bigint").select("gram", n.alias("target"), none.alias("background"))
-    both = both.unionAll(background.mapInArrow(run, "gram bigint, n bigint").select("gram", none, "n"))
-    return both.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def vocabulary(target: DataFrame, background: DataFrame) -> Words:
-    """The words that both models know, with their counts."""
-    counted = stored(_counted(target, background, _words_and_starts), "words")
-    starts = counted.where("gram = 0").agg(F.sum("target"), F.sum("background")).first()
-    words = counted.where("gram <> 0")
-    sums = words.agg(F.sum("target"), F.sum("background")).first()
-    total = sum(x or 0 for x in sums)
-    known = words.where((F.col("target") + F.col("background")) * VOCABULARY >= total).toArrow()
-    hashes = known.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    counts = np.array([known.column(name).to_numpy()[order] for name in ("target", "background")], np.float64)
-    unknown = np.array([[x or 0] for x in sums]) - counts.sum(1, keepdims=True)
-    return Words(hashes[order], np.concatenate([unknown, counts], axis=1), np.array([x or 0 for x in starts], np.float64))
 
+def _among(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in the sorted array ``known``, and where those are."""
+    if not len(known):
+        return np.zeros(len(values), bool), np.empty(0, np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    here = known[at] == values
+    return here, at[here]
 
-def losses(words: Words, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Loss in nats of each bigram, in the target and the background model; ``counts`` are those of the bigrams."""
-    before, word = np.divmod(grams, START + 1)
-    totals, size = words.counts.sum(1, keepdims=True), words.counts.shape[1]
-    alone = (words.counts[:, word] + 1) / (totals + size)
-    # A text's start is followed by a word as often as there are texts with words.
-    context = np.where(before == START, words.starts[:, None], words.counts[:, np.minimum(before, size - 1)])
-    return -np.log((counts + SMOOTHING * alone) / (context + SMOOTHING))
 
-
-def bigram_losses(target: DataFrame, background: DataFrame, words: Words) -> DataFrame:
-    """``(gram, n, target, background)``: each bigram of the background with its count and both losses."""
-    shared = background.sparkSession.sparkContext.broadcast(words)
+def _counted(target: DataFrame, background: DataFrame, chosen) -> DataFrame:
+    """``(term, target, background)``: the counts of the terms that ``chosen(terms, counts)`` picks from each chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counts(parts: list[np.ndarray]) -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate([*parts, np.empty(0, np.uint64)]), return_counts=True)
+            keep = chosen(found, n)
+            return pa.RecordBatch.from_arrays([pa.array(found[keep].view(np.int64)), pa.array(n[keep])], names=["term", "n"])
+
+        parts, size = [], 0
         for batch in batches:
-            gram, *counts = (column.to_numpy() for column in batch.columns)
-            found = losses(shared.value, gram, np.array(counts, np.float64)).astype(np.float32)
-            columns = [batch.column(0), batch.column(2), *map(pa.array, found)]
-            yield pa.RecordBatch.from_arrays(columns, names=["gram", "n", "target", "background"])
+            for at in range(0, batch.num_rows, ROWS):
+                words, pairs, _ = terms(batch.column(0).slice(at, ROWS))
+                parts += [words, pairs]
+                size += len(words)
+                if size >= CHUNK:
+                    yield counts(parts)
+                    parts, size = [], 0
+        yield counts(parts)
 
-    counted = _counted(target, background, lambda texts: bigrams(texts, shared.value.hashes)[0])
-    return counted.where("background > 0").mapInArrow(run, "gram bigint, n bigint, target float, background float")
+    none, n = F.lit(0).cast("bigint"), F.col("n")
+    both = target.mapInArrow(run, "term bigint, n bigint").select("term", n.alias("target"), none.alias("background"))
+    both = both.unionAll(background.mapInArrow(run, "term bigint, n bigint").select("term", none, "n"))
+    return both.groupBy("term").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def frequent_terms(target: DataFrame, background: DataFrame) -> tuple[Sizes, np.ndarray, np.ndarray]:
+    """The corpora's sizes, and the sorted hashes of the frequent terms with both their losses."""
+    counted = stored(_counted(target, background, lambda found, n: (n >= SEEN) | (found & np.uint64(1) > 0)), "terms")
+    *words, vocabulary = counted.where("term & 1 = 1").agg(F.sum("target"), F.sum("background"), F.count("*")).first()
+    sizes = Sizes(np.array([n or 0 for n in words], np.float64), vocabulary)
+    often = (F.col("target") + F.col("background")) * FREQUENT >= int(sizes.words.sum())
+    # At most FREQUENT words and as many bigrams, whose early counts can be too low.
+    hashes = np.sort(counted.where(often).select("term").toArrow().column(0).to_numpy().view(np.uint64))
+    shared = background.sparkSession.sparkContext.broadcast(hashes)
+    exact = _counted(target, background, lambda found, n: _among(found, shared.value)[0]).toArrow()
+    hashes = exact.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    counts = np.array([exact.column(name).to_numpy()[order] for name in ("target", "background")], np.float64)
+    return sizes, hashes[order], losses(hashes[order], counts, sizes)
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut into one binary value between every two bounds."""
+    width = values.nbytes // max(len(values), 1)
+    offsets = pa.py_buffer((bounds * width).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _dealt(hashes: np.ndarray, text: np.ndarray, ids: pa.Array, buckets: int) -> list[pa.Array]:
+    """One row for each bucket with its terms, the texts that hold them, and those texts' ids."""
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.lexsort((text, bucket))
+    bucket, text = bucket[order], text[order]
+    new = np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)]
+    other = new | np.append(True, text[1:] != text[:-1])[: len(text)]
+    bounds = np.append(np.flatnonzero(new), len(bucket))
+    used = np.append(0, np.cumsum(other))[bounds]
+    number = np.cumsum(other) - 1 - np.repeat(used[:-1], np.diff(bounds))
+    return [
+        pa.array(bucket[new]),
+        _binary(hashes[order].view(np.uint8).reshape(-1, 8)[:, :STORED], bounds),
+        _binary(number.astype(np.uint16), bounds),
+        pa.ListArray.from_arrays(pa.array(used, pa.int32()), ids.take(pa.array(text[other]))),
+    ]
 
 
 def score(
@@ -121,52 +153,83 @@ def score(
 ) -> DataFrame:
     """``(id, n_words, target_loss, background_loss, difference)`` of every document.
 
-    The losses are means over the words. A text without words (null and empty ones
-    too) has none, and null losses. Rows with the same id are scored as one text.
+    The losses are means over the words and the end of the text. A text without words
+    (null and empty ones too) has null losses. Rows with the same id are scored as one.
     """
     texts, wanted = documents.select(F.col(text_col)), target.select(F.col(target_col))
-    words = vocabulary(wanted, texts)
-    table = stored(bigram_losses(wanted, texts, words), "bigrams")
-    often = F.col("n") * FREQUENT >= int(words.counts[1].sum())
-    known = table.where(often).toArrow().sort_by("gram")
-    values = np.array([known.column(name).to_numpy() for name in ("target", "background")], np.float64)
-    shared = documents.sparkSession.sparkContext.broadcast((words.hashes, known.column("gram").to_numpy(), values))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, frequent, values = shared.value
-        for batch in batches:
-            for begin in range(0, batch.num_rows, ROWS):
-                part = batch.slice(begin, ROWS)
-                grams, counts = bigrams(part.column(1), hashes)
-                text = np.repeat(np.arange(len(counts)), counts)
-                at = np.minimum(np.searchsorted(frequent, grams), max(len(frequent) - 1, 0))
-                here = frequent[at] == grams if len(frequent) else np.zeros(len(grams), bool)
-                sums = [np.bincount(text[here], x[at[here]], len(counts)) for x in values]
-                # The rest, once for each text: the text's row in the high bits, the bigram in the low ones.
-                rest, n = np.unique((text[~here] << 34) | grams[~here], return_counts=True)
-                rows = np.append(np.arange(len(counts)), rest >> 34)
-                none = np.zeros(len(rest))
-                # Rows that need no bigram get negative ones, so that they spread over all tasks.
-                columns = [
-                    part.column(0).take(pa.array(rows)),
-                    pa.array(np.append(-1 - np.arange(begin, begin + len(counts)), rest & ((1 << 34) - 1))),
-                    pa.array(np.append(counts - np.bincount(rest >> 34, n, len(counts)).astype(np.int64), n)),
-                    *(pa.array(np.append(x, none)) for x in sums),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "gram", "n_words", "here_target", "here_background"])
+    sizes, hashes, values = frequent_terms(wanted, texts)
+    buckets = int(sizes.words.sum()) // BUCKET + 1
+    shared = documents.sparkSession.sparkContext.broadcast((hashes, values))
+    # Every term of a document is at least once in the background. Buckets add what differs from that.
+    once = losses(np.array([0, 1], np.uint64), np.array([[0.0], [1.0]]), sizes)
+
+    def deal(is_target: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            frequent, values = shared.value
+            names = ["bucket", "terms", "texts", "ids", "is_target", "known"]
+            for batch in batches:
+                for at in range(0, batch.num_rows, ROWS):
+                    part = batch.slice(at, ROWS)
+                    words, pairs, counts = terms(part.column(1))
+                    found, text = np.append(words, pairs), np.tile(np.repeat(np.arange(len(counts)), counts), 2)
+                    here, where = _among(found, frequent)
+                    rows = _dealt(found[~here], text[~here], part.column(0), buckets)
+                    n = len(rows[0])
+                    rows += [pa.array(np.full(n, is_target)), pa.nulls(n, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(rows, names=names)
+                    if is_target:
+                        continue
+                    rest = np.bincount(text[~here] * 2 + (found[~here] & np.uint64(1)).astype(np.int64), minlength=2 * len(counts))
+                    sums = [np.bincount(text[here], x[where], len(counts)) + rest.reshape(-1, 2) @ y for x, y in zip(values, once)]
+                    known = np.stack([counts - (counts > 0), counts, *sums], 1)
+                    all_ids = pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), part.column(0))
+                    one = [[int(found[0] % np.uint64(buckets)) if len(found) else 0], [b""], [b""], all_ids, [False], [known.tobytes()]]
+                    yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in one], names=names)
+
+        return run
+
+    def answer(group: pa.Table) -> pa.Table:
+        stored_bytes = np.frombuffer(b"".join(group.column("terms").to_pylist()), np.uint8).reshape(-1, STORED)
+        found = np.zeros((len(stored_bytes), 8), np.uint8)
+        found[:, :STORED] = stored_bytes
+        distinct, at = np.unique(found.view(np.uint64).ravel(), return_inverse=True)
+        texts = [np.frombuffer(x, np.uint16) for x in group.column("texts").to_pylist()]
+        ends = np.cumsum([len(x) for x in texts])
+        of_target = np.repeat(group.column("is_target").to_numpy(), [len(x) for x in texts])
+        counts = np.array([np.bincount(at[own], minlength=len(distinct)) for own in (of_target, ~of_target)], np.float64)
+        change = losses(distinct, counts, sizes) - once[:, (distinct & np.uint64(1)).astype(np.int64)]
+        ids, sums = [], [np.empty((0, 4))]
+        for row, (text, end) in enumerate(zip(texts, ends)):
+            if group.column("is_target")[row].as_py():
+                continue
+            own, known = group.column("ids")[row].values, group.column("known")[row].as_py()
+            if known is None:
+                terms_at = at[end - len(text) : end]
+                both = np.stack([np.bincount(text, x[terms_at], len(own)) for x in change], 1)
+                differs = both.any(axis=1)
+                own, both = own.filter(pa.array(differs)), both[differs]
+                ids.append(own)
+                sums.append(np.hstack([np.zeros((len(own), 2)), both]))
+            else:
+                ids.append(own)
+                sums.append(np.frombuffer(known, np.float64).reshape(-1, 4))
+        columns = np.concatenate(sums).T
+        own_ids = pa.chunked_array(ids, group.schema.field("ids").type.value_type)
+        return pa.table([own_ids, *map(pa.array, columns)], names=["id", "n_words", "steps", "target", "background"])
 
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    parts = rows.mapInArrow(run, f"id {kind}, gram bigint, n_words bigint, here_target double, here_background double")
-    parts = parts.join(table.where(~often).drop("n"), "gram", "left")
-    loss = lambda name: F.col(f"here_{name}") + F.coalesce(F.col(name) * F.col("n_words"), F.lit(0))
-    sums = parts.groupBy("id").agg(
-        F.sum("n_words").alias("n_words"), *(F.sum(loss(name)).alias(name) for name in ("target", "background"))
+    schema = f"bucket bigint, terms binary, texts binary, ids array<{kind}>, is_target boolean, known binary"
+    nameless = wanted.select(F.lit(None).cast(kind).alias("id"), F.col(target_col).alias("text"))
+    dealt = rows.mapInArrow(deal(False), schema).unionAll(nameless.mapInArrow(deal(True), schema))
+    parts = dealt.groupBy("bucket").applyInArrow(
+        answer, f"id {kind}, n_words double, steps double, target double, background double"
     )
-    mean = lambda name: F.try_divide(F.col(name), F.col("n_words"))
+    sums = parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("n_words", "steps", "target", "background")))
+    mean = lambda name: F.try_divide(F.col(name), F.col("steps"))
     return sums.select(
         F.col("id").alias(id_col),
-        "n_words",
+        F.col("n_words").cast("bigint").alias("n_words"),
         mean("target").alias("target_loss"),
         mean("background").alias("background_loss"),
         (mean("target") - mean("background")).alias("difference"),

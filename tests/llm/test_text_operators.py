@@ -245,29 +245,38 @@ def test_texts_like_the_target_score_lower(spark, nothing):
     assert language_model.score(nothing, target).count() == 0
 
 
-def test_losses_equal_a_plain_bigram_model(spark):
+@pytest.mark.parametrize("frequent", [language_model.FREQUENT, 20])
+def test_losses_equal_a_plain_bigram_model(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    monkeypatch.setattr(language_model, "BUCKET", 100)
     draw = random.Random(8)
-    texts = [None, "", *(" ".join(draw.choices("abcd", [5, 3, 1, 1], k=draw.randint(1, 9))) for _ in range(40)), *["the cat sat"] * 100]
-    wanted = [" ".join(draw.choices("abX", k=5)) for _ in range(20)]
+    rare = [f"only{i} here{i} twice{i // 2}" for i in range(40)]
+    texts = [None, "", *(" ".join(draw.choices("abcd", [5, 3, 1, 1], k=draw.randint(1, 9))) for _ in range(40)), *["the cat sat"] * 100, *rare]
+    wanted = [None, *(" ".join(draw.choices(["a", "b", "X", "here3"], k=5)) for _ in range(20))]
     corpora = {"target": wanted, "background": texts}
-    single = {name: Counter(w for text in own for w in words(text)) for name, own in corpora.items()}
-    pairs = {name: Counter(p for text in own for p in zip([None, *words(text)], words(text))) for name, own in corpora.items()}
-    starts = {name: sum(bool(words(text)) for text in own) for name, own in corpora.items()}
+    closed = lambda text: [*words(text), None] if words(text) else []
+    steps = lambda text: list(zip([None, *words(text)], closed(text)))
+    single = {name: Counter(w for text in own for w in closed(text)) for name, own in corpora.items()}
+    pairs = {name: Counter(p for text in own for p in steps(text)) for name, own in corpora.items()}
     known = {*single["target"], *single["background"]}
 
-    def chance(name: str, before: str | None, word: str) -> float:
-        alone = (single[name][word] + 1) / (single[name].total() + len(known) + 1)
-        context = starts[name] if before is None else single[name][before]
-        return (pairs[name][before, word] + language_model.SMOOTHING * alone) / (context + language_model.SMOOTHING)
+    def chance(name: str, before: str | None, word: str | None) -> float:
+        anywhere = (single[name][word] + 1) / (single[name].total() + len(known))
+        spread = language_model.SMOOTHING
+        after = (pairs[name][before, word] + spread / len(known)) / (single[name][before] + spread)
+        return (anywhere * after) ** 0.5
 
     for name in corpora:
-        assert all(sum(chance(name, before, word) for word in known) <= 1 for before in (None, *known))
+        assert all(sum(chance(name, before, word) for word in known) <= 1 + 1e-9 for before in known)
     frames = [spark.createDataFrame(list(enumerate(own)), "doc_id bigint, text string") for own in (texts, wanted)]
-    for row in language_model.score(*frames).collect():
-        own = words(texts[row.doc_id])
-        for name in corpora if own else ():
-            loss = -sum(np.log(chance(name, *pair)) for pair in zip([None, *own], own)) / len(own)
-            assert loss > 0 and row[f"{name}_loss"] == pytest.approx(loss, rel=1e-5)
+    found = language_model.score(*frames).collect()
+    assert sorted(row.doc_id for row in found) == list(range(len(texts)))
+    for row in found:
+        own = steps(texts[row.doc_id])
+        assert row.n_words == len(words(texts[row.doc_id]))
+        for name in corpora:
+            loss = -sum(np.log(chance(name, *step)) for step in own) / len(own) if own else None
+            assert row[f"{name}_loss"] == (pytest.approx(loss, rel=1e-9) if own else None)
 
 
 def test_nearest_vectors_against_all_products(spark):
