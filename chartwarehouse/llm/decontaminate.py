@@ -8,15 +8,15 @@ window holds its fingerprint at the same place: no shared passage of
 extended to the whole window and compared, which leaves exact matches only.
 
 The benchmark is read in blocks of at most ``BLOCK_WORDS`` words. Each block is
-broadcast and one pass over the documents looks for it, so memory stays bounded
-for a benchmark of any size, and the documents are never shuffled. Usual
+broadcast and one pass over the documents looks for it and adds what it finds to
+their rows. Between passes the rows are stored, so that a task holds one block only.
+Documents are never shuffled or grouped, and each row keeps its own result. Usual
 benchmarks fit in one block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwarehouse.llm.tables import stored
 from chartwarehouse.llm.words import ALPHANUMERIC_WORDS, hash_runs, hash_words
 
 WINDOW = 10
@@ -87,6 +88,17 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == values, at, -1)
 
 
+def merged(spans: list[list[int]]) -> list[list[int]]:
+    """The spans in order, those that touch or overlap made one."""
+    out: list[list[int]] = []
+    for begin, end in sorted(spans):
+        if out and begin <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([begin, end])
+    return out
+
+
 def match(texts: pa.Array, blocks: list[Windows]) -> tuple[np.ndarray, list[list[list[int]]], list[list[int]]]:
     """Word counts, hit word spans ``[begin, end)`` and items found, for each text."""
     words = hash_words(texts, ALPHANUMERIC_WORDS)
@@ -111,13 +123,9 @@ def match(texts: pa.Array, blocks: list[Windows]) -> tuple[np.ndarray, list[list
             items[r].extend(windows.items[windows.begins[w] : windows.begins[w + 1]].tolist())
     if blocks:
         text, begin, end = np.concatenate(text), np.concatenate(begin), np.concatenate(end)
-        for i in np.lexsort((begin, text)):
-            own = spans[text[i]]
-            if own and begin[i] <= own[-1][1]:
-                own[-1][1] = max(own[-1][1], int(end[i]))
-            else:
-                own.append([int(begin[i]), int(end[i])])
-    return words.counts, spans, [sorted(set(x)) for x in items]
+        for r, *span in zip(text.tolist(), begin.tolist(), end.tolist()):
+            spans[r].append(span)
+    return words.counts, [merged(x) for x in spans], [sorted(set(x)) for x in items]
 
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[list, list[str]]]:
@@ -152,9 +160,10 @@ def find_passages(
     and no hits, an item without words is never found, and an item with a null
     id marks its words but is not listed. Repeated items count once.
     """
-    parts = []
     id_type = documents.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, n_words bigint, spans array<array<bigint>>, items array<string>"
+    text_type = documents.schema[text_col].dataType.simpleString()
+    schema = f"id {id_type}, text {text_type}, n_words bigint, spans array<array<bigint>>, items array<string>"
+    found = None
     for ids, texts in _item_blocks(benchmark, item_col, item_text_col):
         shared = documents.sparkSession.sparkContext.broadcast((ids, index(pa.array(texts, pa.string()))))
 
@@ -164,39 +173,22 @@ def find_passages(
                 for at in range(0, batch.num_rows, ROWS):
                     part = batch.slice(at, ROWS)
                     n, spans, items = match(part.column(1), blocks)
-                    named = [sorted({str(names[i]) for i in x if names[i] is not None}) for x in items]
+                    named = [{str(names[i]) for i in x if names[i] is not None} for x in items]
+                    if part.num_columns > 2:
+                        spans = [merged(x + y) if x and y else x or y for x, y in zip(part.column(3).to_pylist(), spans)]
+                        named = [x.union(y) for x, y in zip(named, part.column(4).to_pylist())]
                     columns = [
                         part.column(0),
+                        part.column(1),
                         pa.array(n, pa.int64()),
                         pa.array(spans, pa.list_(pa.list_(pa.int64()))),
-                        pa.array(named, pa.list_(pa.string())),
+                        pa.array([sorted(x) for x in named], pa.list_(pa.string())),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["id", "n_words", "spans", "items"])
-
-        parts.append(documents.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema))
-    found = parts[0] if len(parts) == 1 else _merged(reduce(DataFrame.unionAll, parts))
-    return found.withColumnRenamed("id", id_col)
-
-
-def _merged(found: DataFrame) -> DataFrame:
-    """One row for each document from its rows of several benchmark blocks."""
-    spans = F.array_sort(F.flatten(F.collect_list("spans")))
-    joined = F.aggregate(
-        spans,
-        F.expr("cast(array() as array<array<bigint>>)"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(F.element_at(done, -1), 2) >= x[0]),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.array(F.element_at(done, -1)[0], F.greatest(F.element_at(F.element_at(done, -1), 2), x[1]))),
-            ),
-        ).otherwise(F.concat(done, F.array(x))),
-    )
-    return found.groupBy("id").agg(
-        F.max("n_words").alias("n_words"),
-        joined.alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
+                    yield pa.RecordBatch.from_arrays(columns, names=["id", "text", "n_words", "spans", "items"])
+
+        rows = stored(found, "benchmark_hits") if found else documents.select(F.col(id_col), F.col(text_col))
+        found = rows.mapInArrow(run, schema)
+    return found.select(F.col("id").alias(id_col), "n_words", "spans", "items")
 
 
 def clean(
@@ -208,7 +200,8 @@ def clean(
 ) -> DataFrame:
     """The documents, with all their columns, that hold no window of the benchmark; no shuffle."""
     at_text = documents.columns.index(text_col)
-    for _, texts in _item_blocks(benchmark, item_col, item_text_col):
+    for block, (_, texts) in enumerate(_item_blocks(benchmark, item_col, item_text_col)):
+        documents = stored(documents, "clean_documents") if block else documents
         shared = documents.sparkSession.sparkContext.broadcast(index(pa.array(texts, pa.string())))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

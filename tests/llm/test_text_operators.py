@@ -139,6 +139,36 @@ def test_benchmark_windows_are_found_exactly(spark, documents, nothing):
     assert decontaminate.benchmark_hits(nothing, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("block_words", [decontaminate.BLOCK_WORDS, 60])
+def test_benchmark_hits_equal_a_search_for_every_window(spark, monkeypatch, block_words):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block_words)
+    draw = random.Random(5)
+    some = lambda n: " ".join(draw.choices(["a", "B", "ü", "7"], k=n))
+    items = [("x", None), ("y", " - "), (None, "nameless item"), ("s", "7 7"), ("s", "7 7"), *((f"i{i}", some(draw.randint(5, 25))) for i in range(40))]
+    texts = [(1, None), (1, ""), (None, "A nameless, item!"), *((draw.randint(0, 9), some(draw.randint(0, 60))) for _ in range(60))]
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
+
+    def expected(text: str | None) -> tuple[int, int, str]:
+        own, hit, found = split(text), set(), set()
+        for item_id, item in items:
+            item = split(item)
+            size = min(len(item), decontaminate.WINDOW)
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if item else set()
+            places = [i for i in range(len(own) - size + 1) if tuple(own[i : i + size]) in windows]
+            hit.update(i + k for i in places for k in range(size))
+            found.update([item_id] if places and item_id else [])
+        return len(own), len(hit), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
+
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = decontaminate.benchmark_hits(documents, benchmark).collect()
+    assert Counter((row.doc_id, row.n_words, row.n_hit, row.items_sha256) for row in found) == Counter(
+        (doc_id, *expected(text)) for doc_id, text in texts
+    )
+    kept = Counter((row.doc_id, row.text) for row in decontaminate.clean(documents, benchmark).collect())
+    assert kept == Counter((doc_id, text) for doc_id, text in texts if not expected(text)[1])
+
+
 def test_tokens_are_those_of_the_tokenizer_and_decode_to_the_text(documents):
     ranks = bpe.read_ranks()
     plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
