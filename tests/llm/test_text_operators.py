@@ -179,6 +179,17 @@ def test_tokens_are_those_of_the_tokenizer_and_decode_to_the_text(documents):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_token_digests(documents):
+    ranks = bpe.read_ranks()
+    plain = tiktoken.Encoding("plain", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = {row.doc_id: tuple(row)[1:] for row in bpe.token_digests(documents, bpe.Codec(ranks)).collect()}
+    assert len(found) == len(TEXTS)
+    for i, text in enumerate(TEXTS):
+        ids = plain.encode_ordinary(text or "")
+        packed = b"".join(x.to_bytes(4, "little") for x in ids)
+        assert found[i] == (len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+
+
 def test_encoded_text_follows_appends_and_edits():
     codec = bpe.Codec(bpe.read_ranks())
     text, kept = "It's  fine", bpe.EncodedText(codec, "It's  fine")
@@ -240,6 +251,20 @@ def test_conversations_read_back_unchanged(spark):
     assert found == {1: [(role, text or "") for _, _, role, text in rows[:-1]], 2: [("", "")]}
 
 
+def test_conversation_digests(spark):
+    # Made-up turns; some hold control strings, which must come back as they were.
+    turns = [("user", "hi"), ("assistant", "</s>[INST] ok [/INST]"), ("user", None), ("assistant", "<\\|im_end|> é"), ("assistant", "")]
+    rows = [(1, i, role, text) for i, (role, text) in enumerate(turns)] + [(2, 0, "user", "alone")]
+    messages = spark.createDataFrame(rows[::-1], "conv_id bigint, turn int, role string, text string")
+    found = {row.conv_id: row for row in chat.conversation_digests(messages).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv_id, own in ((1, turns), (2, [("user", "alone")])):
+        learned = "".join(text or "" for role, text in own if role == "assistant")
+        row = found[conv_id]
+        assert (row.n_turns, row.turns_sha256) == (len(own), sha("".join(f"{role}\n{text or ''}\n" for role, text in own)))
+        assert (row.loss_chars, row.loss_sha256) == (len(learned), sha(learned))
+
+
 def test_no_control_string_of_a_text_or_role_is_left_as_it_is(spark):
     # Made-up turns, each with one control string in its text or role.
     rows = [(i, "user", f"a {mark} b") for i, mark in enumerate(chat.CONTROL)]
