@@ -13,9 +13,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC of each name; null stays null."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)

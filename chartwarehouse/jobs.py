@@ -24,10 +24,11 @@ from chartwarehouse.functions import (
 from chartwarehouse.operators import audience, dims, flatten, lookups, marts, reports, timelines
 from chartwarehouse.operators.inserts import first_per_key
 from chartwarehouse.plans.marts import write_mart
-from chartwarehouse.plans import reach
+from chartwarehouse.plans import entry_history, reach
 from chartwarehouse.plans.ods import load_ods, quarantine_documents, reload_document_versions
 from chartwarehouse.schemas import (
     DIM_ARTIST,
+    ENTRY_HISTORY,
     FACT_DAILY_TOP,
     MART_ARTIST_APPEARANCES,
     MART_AVG_DURATION,
@@ -386,3 +387,10 @@ def document_at_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches in which each market's documents kept landing."""
     return timelines.landing_sessions(table(spark, tables_dir, "chart_payloads"))
+
+
+def chart_entry_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each chart entry of the staged rows, with the time it was valid."""
+    wh = new_warehouse(spark, "history")
+    entry_history.add_to_history(wh, table(spark, tables_dir, "chart_rows"))
+    return wh.read(ENTRY_HISTORY.name)

@@ -415,3 +415,17 @@ SELECT market, min(landed_at) AS first_landed, max(landed_at) AS last_landed, co
        count(DISTINCT object_key) AS documents
 FROM sessions GROUP BY market, session
 """
+
+CHART_ENTRY_HISTORY_SQL = """
+WITH stagings AS (SELECT * FROM chart_rows
+                  QUALIFY row_number() OVER (PARTITION BY song_rank, source_date, country, staged_at ORDER BY src_key, src_pos) = 1),
+     versions AS (SELECT * FROM stagings WINDOW w AS (PARTITION BY song_rank, source_date, country ORDER BY staged_at)
+                  QUALIFY lag(staged_at) OVER w IS NULL OR song_name IS DISTINCT FROM lag(song_name) OVER w
+                          OR artist_name IS DISTINCT FROM lag(artist_name) OVER w
+                          OR duration_sec IS DISTINCT FROM lag(duration_sec) OVER w
+                          OR listeners_count IS DISTINCT FROM lag(listeners_count) OVER w)
+SELECT song_rank, source_date, country, staged_at AS valid_from,
+       lead(staged_at) OVER (PARTITION BY song_rank, source_date, country ORDER BY staged_at) AS valid_to,
+       song_name, artist_name, duration_sec, listeners_count
+FROM versions
+"""

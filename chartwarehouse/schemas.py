@@ -55,6 +55,17 @@ ODS_DAILY_DATA = TableSpec(
     partition_by=("source_date",),
 )
 
+# Flat rows staged for the operational load: the seven operational columns
+# plus where each row came from and when it was staged.
+STAGED_ROWS_SCHEMA = _schema(
+    "song_name STRING, artist_name STRING, duration_sec INT, listeners_count BIGINT, "
+    "song_rank INT, source_date DATE, country STRING, src_key STRING, src_pos INT, "
+    "staged_at TIMESTAMP"
+)
+
+# Order in which staged rows are loaded; the first row per operational key wins.
+STAGED_ORDER = ("staged_at", "src_key", "src_pos")
+
 DIM_COUNTRY = TableSpec(
     "dds.dim_country",
     _schema("country_id BIGINT, country_name STRING"),
@@ -153,6 +164,43 @@ REACH_BY_DATE = TableSpec(
     "dm.artist_reach_sketches", _schema("date DATE, artists BINARY"), key=("date",), partition_by=("date",)
 )
 
+# Every staged row of the chart entries, and the versions of the entries that follow from them.
+STAGED_ENTRIES = TableSpec(
+    "history.staged_entries",
+    STAGED_ROWS_SCHEMA,
+    key=(*ODS_DAILY_DATA.key, *STAGED_ORDER),
+    partition_by=("source_date",),
+)
+
+ENTRY_HISTORY = TableSpec(
+    "history.chart_entries",
+    _schema(
+        "song_rank INT, source_date DATE, country STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, "
+        "song_name STRING, artist_name STRING, duration_sec INT, listeners_count BIGINT"
+    ),
+    key=(*ODS_DAILY_DATA.key, "valid_from"),
+    partition_by=("source_date",),
+)
+
+WEEKLY_CHARTS = TableSpec(
+    "dm.weekly_charts",
+    _schema(
+        "week_start DATE, country_name STRING, week_rank INT, song_name STRING, duration_sec INT, "
+        "listeners BIGINT, chart_days BIGINT, peak_rank INT"
+    ),
+    key=("week_start", "country_name", "week_rank"),
+    partition_by=("week_start",),
+)
+
+# Merges of artist spellings: the members that were replaced, and those left after the last merge.
+REPLACED_ARTISTS = TableSpec(
+    "merges.replaced_artists",
+    _schema("artist_id BIGINT, artist_name STRING, kept_id BIGINT"),
+    key=("artist_id", "artist_name", "kept_id"),
+)
+
+MERGED_ARTISTS = TableSpec("merges.artists", DIM_ARTIST.schema, key=DIM_ARTIST.key)
+
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (
@@ -173,20 +221,14 @@ TABLES: dict[str, TableSpec] = {
         CORRECTION_STEPS,
         ARRIVALS,
         REACH_BY_DATE,
+        STAGED_ENTRIES,
+        ENTRY_HISTORY,
+        WEEKLY_CHARTS,
+        REPLACED_ARTISTS,
+        MERGED_ARTISTS,
     )
 }
 
-# Flat rows staged for the operational load: the seven operational columns
-# plus where each row came from and when it was staged.
-STAGED_ROWS_SCHEMA = _schema(
-    "song_name STRING, artist_name STRING, duration_sec INT, listeners_count BIGINT, "
-    "song_rank INT, source_date DATE, country STRING, src_key STRING, src_pos INT, "
-    "staged_at TIMESTAMP"
-)
-
-# Order in which staged rows are loaded; the first row per operational key wins.
-STAGED_ORDER = ("staged_at", "src_key", "src_pos")
-
 # Requests and landed documents, as read by the stream that follows arrivals.
 REQUESTS_SCHEMA = _schema("request_id BIGINT, market STRING, run_date DATE, requested_at TIMESTAMP")
 LANDED_DOCUMENTS_SCHEMA = _schema("object_key STRING, landed_at TIMESTAMP, body STRING")

@@ -55,6 +55,7 @@ CASES = {
     "chart_totals": (jobs.chart_totals_job, jobs_sql.CHART_TOTALS_SQL),
     "listener_quantiles": (jobs.listener_quantiles_job, jobs_sql.LISTENER_QUANTILES_SQL),
     "document_at_request": (jobs.document_at_request_job, jobs_sql.DOCUMENT_AT_REQUEST_SQL),
+    "chart_entry_history": (jobs.chart_entry_history_job, jobs_sql.CHART_ENTRY_HISTORY_SQL),
     "landing_sessions": (jobs.landing_sessions_job, jobs_sql.LANDING_SESSIONS_SQL),
 }
 
