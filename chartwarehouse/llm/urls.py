@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 #: Lengths of the character n-grams.
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 16
+#: Labelled URLs that must hold an n-gram for it to count; rarer ones would only be learnt by heart.
+LEAST_URLS = 5
+#: Probability from which the model blocks: a page blocked in error is lost, while one let through meets later filters.
+BLOCK_FROM = 0.7
 #: Rules are part of the query plan; a longer list belongs in a table of its own.
 MAX_RULES = 1000
 
@@ -58,7 +62,8 @@ def fit(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked") -
     rows = labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label"))
     rows = _prepared(rows.where("label is not null").coalesce(1), "url").select("grams", "label").cache()
     stages = [
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
+        HashingTF(inputCol="grams", outputCol="held", numFeatures=FEATURES, binary=True),
+        IDF(inputCol="held", outputCol="features", minDocFreq=LEAST_URLS),
         LogisticRegression(regParam=0.001, maxIter=50, standardization=False),
     ]
     model = Pipeline(stages=stages).fit(rows)
@@ -90,7 +95,7 @@ def judge(
         raise ValueError(f"at most {MAX_RULES} rules")
     rows = model.transform(_prepared(urls.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")), "url"))
     probability = vector_to_array("probability")[1]
-    learned = F.when(probability >= 0.5, "block").otherwise("allow")
+    learned = F.when(probability >= BLOCK_FROM, "block").otherwise("allow")
     host, path = F.col("host"), F.col("path")
     return rows.select(
         F.col("id").alias(id_col),
