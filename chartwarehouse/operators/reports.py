@@ -16,9 +16,11 @@ def latest_document_versions(payloads: DataFrame) -> DataFrame:
 
     Versions equal in key and landing time are copies, so either serves. Every
     column is shuffled: parse documents first where their bodies aren't needed.
+    The rows are dealt out by key before they are compared, so that no task sorts
+    all bodies of the files it reads.
     """
     rest = [c for c in payloads.columns if c != "object_key"]
-    latest = payloads.groupBy("object_key").agg(F.max_by(F.struct(*rest), "landed_at").alias("v"))
+    latest = payloads.repartition("object_key").groupBy("object_key").agg(F.max_by(F.struct(*rest), "landed_at").alias("v"))
     return latest.select("object_key", "v.*")
 
 

@@ -12,7 +12,7 @@ from datetime import date
 
 import pytest
 
-from chartwarehouse.operators import flatten
+from chartwarehouse.operators import flatten, reports
 from chartwarehouse.session import new_run_dir
 from chartwarehouse.sources import raw_store, tables
 
@@ -166,6 +166,29 @@ def _merge_twice(spark, target, staging, location=None):
 WANT_MERGED = sorted([(1, "Ann"), (2, "Café"), (10, "Ann "), (11, "ann"), (13, "Café")], key=repr)
 
 
+def _plan_below_shuffle(df, capsys) -> str:
+    df.explain()
+    plan = capsys.readouterr().out
+    return plan[plan.index("Exchange hashpartitioning") :]
+
+
+@pytest.mark.parametrize("order_by", ["landed_at", None])
+def test_stored_bodies_are_not_sorted_where_they_are_read(spark, capsys, order_by):
+    objects = spark.createDataFrame([("top_100/raw/a", 1, "old"), ("top_100/raw/a", 2, "new")], "object_key STRING, landed_at INT, body STRING")
+    last = raw_store.last_bodies(objects, order_by)
+    assert "Sort" not in _plan_below_shuffle(last, capsys)
+    assert last.count() == 1
+    if order_by:
+        assert rows(last, "body") == [("new",)]
+
+
+def test_versions_are_not_sorted_where_they_are_read(spark, capsys):
+    versions = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("a", 2, "new")], "object_key STRING, landed_at INT, body STRING")
+    latest = reports.latest_document_versions(versions)
+    assert "Sort" not in _plan_below_shuffle(latest, capsys)
+    assert rows(latest, "object_key", "landed_at", "body") == [("a", 2, "new")]
+
+
 def test_merge_if_absent_into_a_catalog_table(spark):
     root = new_run_dir(spark, "merge-test")
     suffix = uuid.uuid4().hex[:8]
