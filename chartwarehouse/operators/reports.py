@@ -342,16 +342,20 @@ def chart_runs(ods: DataFrame) -> DataFrame:
 
     A song is a title and duration, whoever performs it; a day on which it holds
     several ranks counts once, with the best. The rows are shuffled once, by
-    market and song, which serves the days, the window and the runs: subtracting
-    its position from each date gives one value for all days of a run.
+    market and song, and sorted once, which serves the days and their positions:
+    subtracting its position from each date gives one value for all days of a run.
+    The number of tasks is fixed, so that adaptive execution does not gather many small
+    rows into a few tasks that sort and group them in memory.
     """
     song = ["country", "song_name", "duration_sec"]
     named = ods.where(F.col("song_name").isNotNull() & F.col("source_date").isNotNull())
+    tasks = int(ods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_day = Window.partitionBy(*song).orderBy("source_date", F.asc_nulls_last("best_rank"))
     days = (
-        named.select(*song, "source_date", "song_rank")
-        .repartition(*song)
-        .groupBy(*song, "source_date")
-        .agg(F.min("song_rank").alias("best_rank"))
+        named.select(*song, "source_date", F.col("song_rank").alias("best_rank"))
+        .repartition(tasks, *song)
+        .withColumn("earlier", F.lag("source_date").over(by_day))
+        .where(~F.col("source_date").eqNullSafe(F.col("earlier")))
     )
     position = F.row_number().over(Window.partitionBy(*song).orderBy("source_date"))
     runs = days.withColumn("run", F.date_sub("source_date", position))

@@ -60,6 +60,15 @@ def test_first_per_key_matches_brute_force(spark, seed):
     assert got == _brute_first(batch, (0, 1), (2, 3))
 
 
+def test_first_rows_are_not_sorted_where_they_are_read(spark, capsys):
+    staged = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y")], "key STRING, at INT, value STRING")
+    first = first_per_key(staged, ["key"], ["at"])
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning") :]
+    assert rows(first, "key", "at", "value") == [("a", 1, "y")]
+
+
 def test_insert_if_absent_skips_stored_and_earlier_keys_null_safely(spark):
     batch = _batch(4)
     stored = [("a", 1, 0, 0, "old"), (None, None, 0, 0, "old"), ("hot", 2, 0, 0, "old")]
@@ -296,6 +305,20 @@ def test_artist_reach_counts_markets_without_expanding_rows(spark, capsys):
     assert "partial_count" in plan
 
 
+def test_chart_runs_keep_their_number_of_tasks(spark, capsys):
+    from chartwarehouse.operators.reports import chart_runs
+
+    charts = [(dt.date(2025, 1, 1), 5), (dt.date(2025, 1, 1), 2), (dt.date(2025, 1, 2), 2), (dt.date(2025, 1, 4), None)]
+    ods = spark.createDataFrame([("Ann Land", "Ten", 100, *x) for x in charts], "country STRING, song_name STRING, duration_sec INT, source_date DATE, song_rank INT")
+    runs = chart_runs(ods)
+    runs.explain()
+    plan = capsys.readouterr().out
+    # adaptive execution gathers small partitions unless their number is given
+    assert "REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert rows(runs, "first_date", "days", "peak_rank", "peak_days") == [
+        (dt.date(2025, 1, 1), 2, 2, 2), (dt.date(2025, 1, 4), 1, None, None)]
+
+
 def test_few_new_members_leave_a_large_dimension_unshuffled(spark, capsys):
     path = new_run_dir(spark, "artists")
     spark.range(300_000).selectExpr("id artist_id", "concat('artist ', id) artist_name").write.parquet(path)
