@@ -7,6 +7,7 @@ ones (error bodies, truncated text, bad numbers).
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import date
 
@@ -182,6 +183,12 @@ def test_stored_bodies_are_not_sorted_where_they_are_read(spark, capsys, order_b
         assert rows(last, "body") == [("new",)]
 
 
+def test_few_objects_are_read_by_few_tasks(spark, capsys):
+    listed = spark.range(1).selectExpr("concat('top_100/raw/', id) AS object_key", "current_timestamp() AS modified_at")
+    raw_store.read_objects(listed, new_run_dir(spark, "raw"), objects=raw_store.TASK_OBJECTS + 1).explain()
+    assert re.search(r"hashpartitioning\(object_key#\d+, 2\)", capsys.readouterr().out)
+
+
 def test_versions_are_not_sorted_where_they_are_read(spark, capsys):
     versions = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("a", 2, "new")], "object_key STRING, landed_at INT, body STRING")
     latest = reports.latest_document_versions(versions)
