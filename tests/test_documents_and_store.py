@@ -183,10 +183,14 @@ def test_stored_bodies_are_not_sorted_where_they_are_read(spark, capsys, order_b
         assert rows(last, "body") == [("new",)]
 
 
-def test_few_objects_are_read_by_few_tasks(spark, capsys):
-    listed = spark.range(1).selectExpr("concat('top_100/raw/', id) AS object_key", "current_timestamp() AS modified_at")
-    raw_store.read_objects(listed, new_run_dir(spark, "raw"), objects=raw_store.TASK_OBJECTS + 1).explain()
-    assert re.search(r"hashpartitioning\(object_key#\d+, 2\)", capsys.readouterr().out)
+def test_one_date_is_read_by_as_many_tasks_as_there_are_cores(spark, capsys):
+    cores, partitions = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 50))
+    try:
+        raw_store.read_raw(spark, new_run_dir(spark, "raw"), [date(2025, 1, 1)]).explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert re.search(rf"hashpartitioning\(object_key#\d+, {cores}\)", capsys.readouterr().out)
 
 
 def test_versions_are_not_sorted_where_they_are_read(spark, capsys):
