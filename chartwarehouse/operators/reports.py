@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from chartwarehouse.functions import country_from_key, date_from_key, raw_object_key, run_date
 from chartwarehouse.operators.flatten import parse_documents
 from chartwarehouse.schemas import STAGED_ORDER
+from chartwarehouse.session import dealt_by_key
 
 
 def latest_document_versions(payloads: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def latest_document_versions(payloads: DataFrame) -> DataFrame:
     all bodies of the files it reads.
     """
     rest = [c for c in payloads.columns if c != "object_key"]
-    latest = payloads.repartition("object_key").groupBy("object_key").agg(F.max_by(F.struct(*rest), "landed_at").alias("v"))
+    latest = dealt_by_key(payloads, "object_key").groupBy("object_key").agg(F.max_by(F.struct(*rest), "landed_at").alias("v"))
     return latest.select("object_key", "v.*")
 
 

@@ -25,6 +25,7 @@ from chartwarehouse.functions import raw_object_key
 from chartwarehouse.operators.flatten import parse_documents
 from chartwarehouse.operators.inserts import insert_if_absent
 from chartwarehouse.schemas import ARRIVALS, LANDED_DOCUMENTS_SCHEMA, REQUESTS_SCHEMA
+from chartwarehouse.session import expect_documents
 from chartwarehouse.sources.tables import Warehouse
 from chartwarehouse.streaming.loads import file_stream, run_available
 
@@ -101,6 +102,7 @@ def follow_arrivals(
 
     ``arrivals.requests`` gets ``(request_id, arrived, decided_at)``. Calling it again continues from the checkpoint.
     """
+    expect_documents(spark)
     events = arrival_events(
         file_stream(spark, requests_path, REQUESTS_SCHEMA), file_stream(spark, documents_path, LANDED_DOCUMENTS_SCHEMA)
     )

@@ -12,9 +12,11 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartwarehouse import jobs
 from chartwarehouse.operators import flatten, reports
-from chartwarehouse.session import new_run_dir
+from chartwarehouse.session import DOCUMENT_ROWS, new_run_dir
 from chartwarehouse.sources import raw_store, tables
 
 from comparing import rows
@@ -200,6 +202,26 @@ def test_versions_are_not_sorted_where_they_are_read(spark, capsys):
     assert rows(latest, "object_key", "landed_at", "body") == [("a", 2, "new")]
 
 
+def test_documents_are_decoded_few_at_once(spark, data_dir):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(setting)
+    try:
+        for given, want in [("4096", DOCUMENT_ROWS), ("16", 16)]:
+            spark.conf.set(setting, given)
+            jobs.table(spark, f"{data_dir}/sf0.001", "chart_payloads")
+            assert int(spark.conf.get(setting)) == want
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_small_partitions_of_documents_are_not_gathered(spark):
+    """Adaptive execution judges partitions by compressed size, and these bodies hardly take any."""
+    bodies = spark.range(64).selectExpr("concat('top_100/raw/', id) AS object_key", "id AS landed_at", "repeat('x', 10000) AS body")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for chosen in [raw_store.last_bodies(bodies, "landed_at"), reports.latest_document_versions(bodies)]:
+        assert chosen.select(F.spark_partition_id()).distinct().count() >= partitions
+
+
 def test_merge_if_absent_into_a_catalog_table(spark):
     root = new_run_dir(spark, "merge-test")
     suffix = uuid.uuid4().hex[:8]
