@@ -202,6 +202,14 @@ def test_versions_are_not_sorted_where_they_are_read(spark, capsys):
     assert rows(latest, "object_key", "landed_at", "body") == [("a", 2, "new")]
 
 
+def test_a_body_is_parsed_and_digested_once(spark, capsys):
+    docs = spark.createDataFrame([("top_100/raw/a", "{}")], "object_key STRING, body STRING")
+    flatten.parse_documents(docs).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"parse_?json\(", plan, re.IGNORECASE)) == 1
+    assert plan.count("md5(") == 1
+
+
 def test_documents_are_decoded_few_at_once(spark, data_dir):
     setting = "spark.sql.parquet.columnarReaderBatchSize"
     before = spark.conf.get(setting)
