@@ -14,6 +14,7 @@ the labelled ones used.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -113,7 +114,8 @@ def fit(
     """Fit on at most ``SAMPLE_PER_CLASS`` labelled documents of each class, chosen by a hash of their id.
 
     The bound holds for any input size: neighbour voting needs examples of each
-    kind, not every labelled row. Rows with a null label are left out.
+    kind, not every labelled row. Rows with a null label are left out. One task fits the model, so
+    that only the model itself, some 2 MB, reaches the driver.
     """
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     classes = [rows.where(F.col("label") == label).dropDuplicates(["id"]) for label in (0, 1)]
@@ -128,10 +130,17 @@ def fit(
                 found = pa.array([row.tobytes() for row in features(part.column(2))], pa.binary())
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], found], names=["id", "label", "features"])
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := list(batches):
+            rows = pa.Table.from_batches(found).sort_by("id")
+            counts = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
+            model = build(counts, rows.column("label").to_numpy().astype(np.float32))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(model))], pa.binary())], names=["model"])
+
     kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(run, f"id {kind}, label int, features binary").toArrow().sort_by("id")
-    rows = np.array([np.frombuffer(x.as_py(), np.float32) for x in found.column("features")], np.float32)
-    return build(rows.reshape(-1, FEATURES), found.column("label").to_numpy().astype(np.float32))
+    counted = texts.mapInArrow(run, f"id {kind}, label int, features binary")
+    fitted = counted.repartition(1).mapInArrow(learn, "model binary").first()
+    return Model(*pickle.loads(fitted.model)) if fitted else build(np.zeros((0, FEATURES), np.float32), np.zeros(0, np.float32))
 
 
 def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

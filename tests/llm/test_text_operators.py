@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -362,3 +363,14 @@ def test_vectors_of_other_lengths_and_ties(spark, monkeypatch):
     assert ranked(1000) == [1020] and ranked(1020) == [1000]
     assert ranked(20)[:4] == [198, 199, 196, 197]
     assert neighbours.nearest(spark.createDataFrame([], "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0).count() == 0
+
+
+def test_the_quality_model_is_fitted_in_a_task(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"{'good words' if i % 2 else 'bad bad bad'} {i}") for i in range(60)], "doc_id bigint, text string")
+    labels = documents.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    build, texts = quality.build, documents.toArrow().column("text").combine_chunks()
+    expected = build(quality.features(texts), np.arange(60, dtype=np.float32) % 2)
+    monkeypatch.setattr(quality, "build", lambda *args: build(*args)._replace(prior=os.getpid()))
+    model = quality.fit(documents, labels)
+    assert model.prior != os.getpid() and (model.labels == expected.labels).all()
+    assert np.allclose(model.neighbours @ model.neighbours.T, expected.neighbours @ expected.neighbours.T, atol=1e-3)
