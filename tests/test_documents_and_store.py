@@ -267,3 +267,23 @@ def test_text_after_the_document_makes_it_unloadable(spark, body, tracks):
     """The bodies are made up for the test."""
     docs = spark.createDataFrame([("top_100/raw/2025-01-01/A_2025-01-01.json", body)], "object_key string, body string")
     assert [row.n_tracks for row in flatten.parse_documents(docs).collect()] == [tracks]
+
+
+def test_few_bytes_of_documents_are_handed_to_python_at_once(spark):
+    import pyarrow as pa
+
+    documents = spark.range(0, 400, 1, 1).select(
+        F.concat(F.lit("top_100/raw/2025-01-01/m"), "id", F.lit("_2025-01-01.json")).alias("object_key"),
+        F.repeat(F.lit("x"), 70_000).alias("body"),
+    )
+    root = new_run_dir(spark, "raw")
+    raw_store.write_objects(documents, root)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    stored = raw_store.read_raw(spark, root)
+    for docs in (documents, stored.coalesce(1)):
+        handed = [row.size for row in docs.mapInArrow(sizes, "size bigint").collect()]
+        assert sum(handed) > 400 * 70_000 and max(handed) < 10 << 20
