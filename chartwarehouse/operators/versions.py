@@ -16,13 +16,13 @@ def entry_versions(staged: DataFrame) -> DataFrame:
     An entry is a rank of one market's chart of one date. Of its rows staged at the same
     time the first by source counts; one that repeats the values before it continues
     that version, nulls being equal. Rows are shuffled once, by entry, which serves
-    the choice of rows and both windows.
+    the choice of rows and both windows; a date's entries stay together, which serves its writing.
     """
     entry = list(ODS_DAILY_DATA.key)
     by_time = Window.partitionBy(*entry).orderBy("staged_at")
     values = F.struct(*VALUES)
     stagings = (
-        staged.repartition(*entry)
+        staged.repartitionByRange("source_date", "country", "song_rank")
         .groupBy(*entry, "staged_at")
         .agg(F.min(F.struct("src_key", "src_pos", values.alias("values"))).alias("first"))
         .select(*entry, "staged_at", "first.values")

@@ -27,6 +27,7 @@ def add_to_history(wh: Warehouse, staged: DataFrame) -> None:
     if not dates:
         return
     known = stored_for_dates(wh, STAGED_ENTRIES.name, "source_date", dates)
-    wh.append(insert_if_absent(rows, known, STAGED_ENTRIES.key, ()), STAGED_ENTRIES.name)
+    new = insert_if_absent(rows, known, STAGED_ENTRIES.key, (), near="source_date")
+    wh.append(new, STAGED_ENTRIES.name, gathered=True)
     log = stored_for_dates(wh, STAGED_ENTRIES.name, "source_date", dates)
-    wh.replace_partitions(entry_versions(log), ENTRY_HISTORY.name)
+    wh.replace_partitions(entry_versions(log), ENTRY_HISTORY.name, gathered=True)

@@ -15,8 +15,9 @@ import pytest
 from chartwarehouse.operators import dims
 from chartwarehouse.operators.inserts import absent_keys, first_per_key, insert_if_absent
 from chartwarehouse.operators.lookups import fact_rows_from_ods, lookup_id
-from chartwarehouse.schemas import DIM_ARTIST, DIM_COUNTRY, DIM_SONG
+from chartwarehouse.schemas import DIM_ARTIST, DIM_COUNTRY, DIM_SONG, ODS_DAILY_DATA
 from chartwarehouse.session import new_run_dir
+from chartwarehouse.sources.tables import Warehouse
 
 from comparing import rows
 
@@ -338,3 +339,25 @@ def test_few_new_members_leave_a_large_dimension_unshuffled(spark, capsys):
     above = plan[:scan]
     assert above.rindex("BroadcastHashJoin") > above.rindex("Exchange hashpartitioning")
     assert "LeftSemi, BuildRight" in above
+
+
+def test_a_dates_rows_stay_together_and_are_written_without_another_shuffle(spark, capsys):
+    days = [dt.date(2025, 1, 1 + i % 9) for i in range(600)]
+    staged = spark.createDataFrame(
+        [(i % 7, day, f"m{i % 5}", dt.datetime(2025, 2, 1), "key", i, None, "Ann", 200, 5) for i, day in enumerate(days)],
+        "song_rank INT, source_date DATE, country STRING, staged_at TIMESTAMP, src_key STRING, src_pos INT, "
+        "song_name STRING, artist_name STRING, duration_sec INT, listeners_count BIGINT",
+    ).repartition(7)
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    keys = ["song_rank", "source_date", "country"]
+    first = insert_if_absent(staged, wh.read(ODS_DAILY_DATA.name), keys, ["src_pos"], near="source_date")
+    assert rows(first) == rows(first_per_key(staged, keys, ["src_pos"]))
+    capsys.readouterr()
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Exchange rangepartitioning(source_date") == 1 and "hashpartitioning" not in plan
+    held = [{row.source_date for row in part} for part in first.rdd.glom().collect() if part]
+    assert all(max(a) <= min(b) for a, b in zip(held, held[1:]))
+    wh.append(first, ODS_DAILY_DATA.name, gathered=True)
+    again = insert_if_absent(staged, wh.read(ODS_DAILY_DATA.name), keys, ["src_pos"], near="source_date")
+    assert again.count() == 0
