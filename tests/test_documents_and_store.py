@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from chartwarehouse import jobs
 from chartwarehouse.operators import flatten, reports
+from chartwarehouse.plans import ods
 from chartwarehouse.session import DOCUMENT_ROWS, new_run_dir
 from chartwarehouse.sources import raw_store, tables
+from chartwarehouse.sources.tables import Warehouse
 
 from comparing import rows
 
@@ -287,3 +289,19 @@ def test_few_bytes_of_documents_are_handed_to_python_at_once(spark):
     for docs in (documents, stored.coalesce(1)):
         handed = [row.size for row in docs.mapInArrow(sizes, "size bigint").collect()]
         assert sum(handed) > 400 * 70_000 and max(handed) < 10 << 20
+
+
+@pytest.mark.parametrize("module, load", [(ods, ods.load_documents)])
+def test_parsed_documents_are_kept_on_disk_only(spark, monkeypatch, module, load):
+    """Those of a whole store would fill the memory that tasks need to parse the rest."""
+    levels, flatten_loadable = [], module.flatten_loadable
+
+    def noted(parsed, **options):
+        levels.append(parsed.storageLevel)
+        return flatten_loadable(parsed, **options)
+
+    monkeypatch.setattr(module, "flatten_loadable", noted)
+    key = "top_100/raw/2025-01-01/A_2025-01-01.json"
+    documents = spark.createDataFrame([(key, '{"tracks": {"track": []}}')], "object_key STRING, body STRING")
+    load(Warehouse(spark, new_run_dir(spark, "warehouse")), documents)
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
