@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartwarehouse import jobs
 from chartwarehouse.operators import flatten, reports
-from chartwarehouse.plans import ods
+from chartwarehouse.plans import corrections, ods
 from chartwarehouse.session import DOCUMENT_ROWS, new_run_dir
 from chartwarehouse.sources import raw_store, tables
 from chartwarehouse.sources.tables import Warehouse
@@ -291,7 +291,7 @@ def test_few_bytes_of_documents_are_handed_to_python_at_once(spark):
         assert sum(handed) > 400 * 70_000 and max(handed) < 10 << 20
 
 
-@pytest.mark.parametrize("module, load", [(ods, ods.load_documents)])
+@pytest.mark.parametrize("module, load", [(ods, ods.load_documents), (corrections, corrections.current_rows)])
 def test_parsed_documents_are_kept_on_disk_only(spark, monkeypatch, module, load):
     """Those of a whole store would fill the memory that tasks need to parse the rest."""
     levels, flatten_loadable = [], module.flatten_loadable
